@@ -31,19 +31,32 @@ def build_session(app_name: str = "tillstream", master: str | None = None, conf:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The folder the cluster shares for checkpoints, read from the session.
 
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes first,
+    then the default streaming checkpoint location, then the warehouse folder.
     Streaming checkpoints, snapshots and job outputs that the caller does not
     place go under it, so they survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return root.rstrip("/")
+    candidates = [
+        spark.conf.get("spark.checkpoint.dir", None),
+        spark.sparkContext.getCheckpointDir(),
+        spark.conf.get("spark.sql.streaming.checkpointLocation", None),
+        spark.conf.get("spark.sql.warehouse.dir", None),
+    ]
+    for root in candidates:
+        if root:
+            return root.rstrip("/")
+    raise RuntimeError("no shared folder: set spark.checkpoint.dir")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_folder(spark)}/tillstream/{name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -53,6 +53,25 @@ def read_payment_files(spark: SparkSession, path: str, glob: str = "*.csv", recu
     return lines_of_text(files).select(*[F.col(f.name).cast(f.dataType) for f in FILE_LINES.fields])
 
 
+def stream_payment_files(
+    spark: SparkSession, folder: str, glob: str | None = None, path_column: str | None = None
+) -> DataFrame:
+    """Files landing in ``folder`` as a stream of (file_path, line_no, line); each file is read once.
+
+    ``file_path`` is the file's own path, or the value of the partition column
+    ``path_column`` when the folder is laid out as ``<path_column>=<value>/``.
+    """
+    fields = [T.StructField("value", T.StringType(), True)]
+    if path_column:
+        fields.append(T.StructField(path_column, T.StringType(), True))
+    reader = spark.readStream.schema(T.StructType(fields)).option("wholetext", "true").format("text")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(folder)
+    path = F.col(path_column) if path_column else F.input_file_name()
+    return lines_of_text(files.select(path.alias("path"), "value"))
+
+
 def write_single_csv(df: DataFrame, path: str, overwrite: bool = False, options: dict | None = None) -> None:
     """Write rows, in their current order, as exactly one delimited file with a header under ``path``.
 

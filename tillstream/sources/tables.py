@@ -41,3 +41,25 @@ def read_file_lines(spark: SparkSession, root: str, name: str = "payment_files")
 def read_offset_commits(spark: SparkSession, root: str, name: str = "offset_commits") -> DataFrame:
     """The consumer offset commit log."""
     return _conform(read_table(spark, root, name), OFFSET_COMMITS)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An exported table read as a stream of its files: a folder is watched as is; a single
+    file is picked out of its parent folder by name."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
+
+
+def stream_messages(spark: SparkSession, root: str, name: str = "payment_messages",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """An exported message log read as a stream with the topic reader's columns."""
+    return stream_table(spark, root, name, ENVELOPE, max_files_per_trigger)
