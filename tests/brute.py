@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import struct
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 FIELDS = ("payment_id", "customer_id", "amount", "payment_date", "city", "district", "country")
@@ -96,3 +97,21 @@ def decode(raw: bytes | None) -> dict:
         "district": _text(obj.get("district")),
         "country": _text(obj.get("country")),
     }
+
+
+def float_amount(raw: bytes | None):
+    """The amount as single precision: JSON numbers rounded to float32, the string 'NaN' as NaN, else None."""
+    obj = parse_object(raw)
+    if obj is None:
+        return None
+    v = obj.get("amount")
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, Decimal)):
+        try:
+            return struct.unpack("f", struct.pack("f", float(v)))[0]
+        except OverflowError:
+            return float("inf") if v > 0 else float("-inf")
+    if v == "NaN":
+        return float("nan")
+    return None
