@@ -115,3 +115,82 @@ def float_amount(raw: bytes | None):
     if v == "NaN":
         return float("nan")
     return None
+
+
+HEADER = "payment_id|customer_id|amount|payment_date|city|district|country"
+_FILE_DATE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z?$")
+_INT = re.compile(r"^[+-]?\d+$")
+_DEC = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+
+
+def clean_line(line: str) -> str:
+    if line.startswith("﻿"):
+        line = line[1:]
+    return line[:-1] if line.endswith("\r") else line
+
+
+def is_data_line(line_no: int, line: str) -> bool:
+    text = clean_line(line)
+    return line_no != 1 and text.strip() != "" and text != HEADER
+
+
+def split_line(text: str) -> list[str]:
+    """Fields split on '|' outside double-quoted spans; quotes around a field are dropped."""
+    fields, cur, quoted, start = [], [], False, True
+    i = 0
+    while i < len(text):
+        ch = text[i]
+        if start and ch == '"':
+            quoted, start = True, False
+        elif quoted and ch == '"':
+            quoted = False
+        elif ch == "|" and not quoted:
+            fields.append("".join(cur))
+            cur, start = [], True
+        else:
+            cur.append(ch)
+            start = False
+        i += 1
+    fields.append("".join(cur))
+    return fields
+
+
+def file_long(v: str | None):
+    if v is None or not _INT.match(v.strip()):
+        return None
+    n = int(v.strip())
+    return n if -(2**63) <= n < 2**63 else None
+
+
+def file_money(v: str | None):
+    if v is None or not _DEC.match(v.strip()):
+        return None
+    return _money(v.strip())
+
+
+def file_date(v: str | None):
+    if v is None:
+        return None
+    m = _FILE_DATE.match(v.strip())
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac = m.groups()
+    micros = int((frac or "0").ljust(6, "0")[:6])
+    return dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), micros, tzinfo=UTC)
+
+
+def file_row(line: str) -> dict:
+    raw = split_line(clean_line(line))
+    vals = [(raw[i] if i < len(raw) else None) for i in range(7)]
+    vals = [None if v == "" else v for v in vals]
+    return {
+        "payment_id": file_long(vals[0]),
+        "customer_id": file_long(vals[1]),
+        "amount": file_money(vals[2]),
+        "payment_date": file_date(vals[3]),
+        "city": vals[4],
+        "district": vals[5],
+        "country": vals[6],
+        "_raw": vals,
+        "_count": len(raw),
+    }
