@@ -42,18 +42,10 @@ def decode_payment(text: Column | str, money: T.DataType = MONEY, fields: tuple[
 
 
 def object_check(text: Column | str) -> Column:
-    """True when the text parses as a JSON object (any fields), else false; null text gives null.
-
-    It reads the payload with a schema that keeps only Spark's corrupt-record
-    column, which is filled exactly when the text is not an object.
-    """
+    """True when the text is one JSON object (any fields, even none); false for junk,
+    truncated text, arrays, bare values and null."""
     c = F.col(text) if isinstance(text, str) else text
-    probe = F.from_json(
-        c,
-        T.StructType([T.StructField("_corrupt_record", T.StringType(), True)]),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return F.when(c.isNull(), F.lit(None)).otherwise(probe.isNotNull() & probe["_corrupt_record"].isNull())
+    return F.json_object_keys(c).isNotNull()
 
 
 def is_blank(text: Column | str) -> Column:

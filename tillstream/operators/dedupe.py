@@ -13,31 +13,35 @@ def redelivered(decoded: DataFrame) -> DataFrame:
 
     ``decoded`` needs payment_id, timestamp and the raw ``value``. Per id:
     message count, distinct payload bytes, first and last message time.
+    Messages without an id form one group that the final condition drops; it is
+    tested on an aggregate so the optimizer cannot move it below the decoding.
     """
     return (
-        decoded.where(F.col("payment_id").isNotNull())
-        .groupBy("payment_id")
+        decoded.groupBy("payment_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_distinct("value").alias("distinct_payloads"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
+            F.count("payment_id").alias("_ids"),
         )
-        .where(F.col("messages") >= 2)
+        .where(F.col("_ids") >= 2)
+        .drop("_ids")
     )
 
 
 def first_arrivals(decoded: DataFrame, fields: list[str]) -> DataFrame:
     """One row per non-null payment_id: the message with the smallest timestamp, then partition, then offset.
 
-    A ``min_by`` aggregate, combined inside each task before the shuffle.
+    A ``min_by`` aggregate, combined inside each task before the shuffle. The
+    group of messages without an id is dropped after the aggregate.
     """
     arrival = F.struct("timestamp", "partition", "offset")
     row = F.struct(*[F.col(c) for c in fields])
     return (
-        decoded.where(F.col("payment_id").isNotNull())
-        .groupBy("payment_id")
-        .agg(F.min_by(row, arrival).alias("_row"))
+        decoded.groupBy("payment_id")
+        .agg(F.min_by(row, arrival).alias("_row"), F.count("payment_id").alias("_ids"))
+        .where(F.col("_ids") > 0)
         .select("payment_id", *[F.col("_row")[c].alias(c) for c in fields])
     )
 
@@ -48,7 +52,11 @@ def spelling_variants(decoded: DataFrame, key: str = "country") -> DataFrame:
     Messages are counted per exact value first, so the Python folding runs on
     the distinct values only.
     """
-    counts = decoded.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("messages"))
+    counts = (
+        decoded.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("messages"), F.count(key).alias("_present"))
+        .where(F.col("_present") > 0)
+    )
     with_fold = counts.select(key, folded(F.col(key)).alias("folded"), "messages")
     per_fold = Window.partitionBy("folded")
     return (

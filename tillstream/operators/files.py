@@ -18,6 +18,7 @@ from tillstream.functions.lines import (
     split_fields,
     typed_fields,
 )
+from tillstream.operators.rows import rows_with
 from tillstream.schemas import FILE_HEADER, PAYMENT_FIELDS
 
 
@@ -60,12 +61,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         .when(bad("payment_id") | bad("customer_id") | bad("amount"), F.lit("bad_number"))
         .when(bad("payment_date"), F.lit("bad_date"))
     )
-    return (
+    checked = (
         data_lines(lines)
         .select("file_path", "line_no", "text", split_fields("text").alias("_raw"))
         .select("file_path", "line_no", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
     )
+    return rows_with(checked, "reason")
 
 
 def header_check(lines: DataFrame) -> DataFrame:

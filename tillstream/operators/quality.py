@@ -16,32 +16,40 @@ def _first(*checks: tuple[Column, str], default: str | None) -> Column:
     return out.otherwise(F.lit(default))
 
 
-def _framing(text: Column, raw: Column) -> list[tuple[Column, str]]:
-    return [
-        (raw.isNull(), "null"),
-        (is_blank(text), "empty"),
-        (~object_check(text), "not_object"),
-    ]
-
-
 def payload_status(messages: DataFrame) -> DataFrame:
     """Each message with the first problem of its payload, or 'ok'.
 
     In order: 'null', 'empty' (no bytes or only white space), 'not_object'
     (junk, truncated text, an array or a bare value), then 'no_payment_id',
     'no_amount', 'no_country', 'no_payment_date' for a field that decodes to null.
+    Each check is computed once per message before the first match is chosen.
     """
-    text = as_text("value")
-    rec = decode_payment(text, fields=("payment_id", "amount", "country", "payment_date"))
+    checks = _checks(messages, ("payment_id", "amount", "country", "payment_date"))
+    rec = F.col("_rec")
     status = _first(
-        *_framing(text, F.col("value")),
+        (F.col("_null"), "null"),
+        (F.col("_blank"), "empty"),
+        (~F.col("_object"), "not_object"),
         (rec["payment_id"].isNull(), "no_payment_id"),
         (rec["amount"].isNull(), "no_amount"),
         (rec["country"].isNull(), "no_country"),
         (rec["payment_date"].isNull(), "no_payment_date"),
         default="ok",
     )
-    return messages.select("partition", "offset", status.alias("status"))
+    return checks.select("partition", "offset", status.alias("status"))
+
+
+def _checks(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Payload text, framing flags and the decoded record, each computed once per message."""
+    text = messages.select(*keep, F.col("value").isNull().alias("_null"), as_text("value").alias("_text"))
+    return text.select(
+        *keep,
+        "_null",
+        "_text",
+        is_blank("_text").alias("_blank"),
+        object_check("_text").alias("_object"),
+        decode_payment("_text", fields=fields).alias("_rec"),
+    )
 
 
 def classify_payments(messages: DataFrame) -> DataFrame:
@@ -52,25 +60,22 @@ def classify_payments(messages: DataFrame) -> DataFrame:
     'no_payment_id', 'no_amount', 'no_country'. ``payload`` keeps the text of
     rejected messages only.
     """
-    text = as_text("value")
-    rec = decode_payment(text)
-    framing = F.col("value").isNull() | is_blank(text) | ~object_check(text)
-    staged = messages.select("partition", "offset", "timestamp", text.alias("_text"), framing.alias("_bad"), rec.alias("_rec"))
-    r = F.col("_rec")
+    checks = _checks(messages, PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"))
+    rec = F.col("_rec")
     reason = _first(
-        (F.col("_bad"), "unparseable"),
-        (r["payment_id"].isNull(), "no_payment_id"),
-        (r["amount"].isNull(), "no_amount"),
-        (r["country"].isNull(), "no_country"),
+        (F.col("_null") | F.col("_blank") | ~F.col("_object"), "unparseable"),
+        (rec["payment_id"].isNull(), "no_payment_id"),
+        (rec["amount"].isNull(), "no_amount"),
+        (rec["country"].isNull(), "no_country"),
         default=None,
     )
-    return staged.withColumn("reason", reason).select(
+    return checks.select(
         "partition",
         "offset",
         "timestamp",
-        *[r[f].alias(f) for f in PAYMENT_FIELDS],
-        F.when(F.col("reason").isNotNull(), F.col("_text")).alias("payload"),
-        "reason",
+        *[rec[f].alias(f) for f in PAYMENT_FIELDS],
+        F.when(reason.isNotNull(), F.col("_text")).alias("payload"),
+        reason.alias("reason"),
     )
 
 

@@ -17,7 +17,7 @@ DEFAULT_GROUP = "sales-summary-batch"
 
 def partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Per partition of the payments topic: offsets, message count, holes and time range."""
-    return offsets.partition_ranges(read_messages(spark, root))
+    return offsets.partition_ranges(read_messages(spark, root, spread_out=False))
 
 
 def latest_commits(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_commits(spark: SparkSession, root: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Messages each consumer group still has to read, per partition."""
-    return offsets.consumer_lag(read_messages(spark, root), read_offset_commits(spark, root))
+    return offsets.consumer_lag(read_messages(spark, root, spread_out=False), read_offset_commits(spark, root))
 
 
 def resume_totals(messages: DataFrame, commits: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +65,7 @@ def resume_from_commits(
 
 def late_messages(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
     """Messages more than the watermark delay behind the largest earlier time of their partition."""
-    return late_rows(read_messages(spark, root), delay_seconds=delay_seconds)
+    return late_rows(read_messages(spark, root, spread_out=False), delay_seconds=delay_seconds)
 
 
 

@@ -31,7 +31,7 @@ def decode_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_text(spark: SparkSession, root: str) -> DataFrame:
     """Key and payload of every message as UTF-8 text."""
-    return _payload_text(read_messages(spark, root))
+    return _payload_text(read_messages(spark, root, spread_out=False))
 
 
 def decode_payments_float(spark: SparkSession, root: str) -> DataFrame:
@@ -154,11 +154,11 @@ def publish_delay(spark: SparkSession, root: str) -> DataFrame:
     decoded = _decoded(spark, root, fields=("payment_date", "country"), keep=("timestamp",))
     delay = (F.unix_micros("timestamp") - F.unix_micros("payment_date")) / 1e6
     return (
-        decoded.where(F.col("payment_date").isNotNull())
-        .groupBy("country")
+        decoded.groupBy("country")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
+            F.count(delay).alias("messages"),
             F.avg(delay).alias("avg_delay_seconds"),
             F.max(delay).alias("max_delay_seconds"),
         )
+        .where(F.col("messages") > 0)
     )

@@ -41,7 +41,7 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def window_membership(spark: SparkSession, root: str) -> DataFrame:
     """Every message once for each of the two sliding windows that hold its time."""
-    return windows.window_membership(read_messages(spark, root))
+    return windows.window_membership(read_messages(spark, root, spread_out=False))
 
 
 def closed_window_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -28,14 +28,26 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_messages(spark: SparkSession, root: str, name: str = "payment_messages") -> DataFrame:
-    """An exported message log with the topic reader's columns."""
-    return _conform(read_table(spark, root, name), ENVELOPE)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows round-robin over the cluster's cores when it arrives in fewer splits.
 
+    Large inputs arrive in many splits and pass unchanged. A small table
+    stored as a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-def read_file_lines(spark: SparkSession, root: str, name: str = "payment_files") -> DataFrame:
+
+def read_messages(spark: SparkSession, root: str, name: str = "payment_messages", spread_out: bool = True) -> DataFrame:
+    """An exported message log with the topic reader's columns, spread over the cores for parsing."""
+    df = _conform(read_table(spark, root, name), ENVELOPE)
+    return spread(df) if spread_out else df
+
+
+def read_file_lines(spark: SparkSession, root: str, name: str = "payment_files", spread_out: bool = True) -> DataFrame:
     """Landed payment files as one row per physical line (file_path, line_no, line)."""
-    return _conform(read_table(spark, root, name), FILE_LINES)
+    df = _conform(read_table(spark, root, name), FILE_LINES)
+    return spread(df) if spread_out else df
 
 
 def read_offset_commits(spark: SparkSession, root: str, name: str = "offset_commits") -> DataFrame:
