@@ -20,7 +20,7 @@ from tillstream.schemas import ENVELOPE
 
 def kafka_options(
     servers: str,
-    topic: str | None = None,
+    subscribe: str | None = None,
     extra: Mapping[str, str] | None = None,
     **settings: str,
 ) -> dict[str, str]:
@@ -30,8 +30,8 @@ def kafka_options(
     ``{"kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": ...}``.
     """
     opts = {"kafka.bootstrap.servers": servers}
-    if topic is not None:
-        opts["subscribe"] = topic
+    if subscribe is not None:
+        opts["subscribe"] = subscribe
     opts.update({k: str(v) for k, v in settings.items() if v is not None})
     opts.update(extra or {})
     return opts
@@ -44,9 +44,16 @@ def read_topic(
     starting: str = "earliest",
     ending: str = "latest",
     extra: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """A bounded read of a topic, from ``starting`` to ``ending`` offsets (JSON offset maps allowed)."""
-    opts = kafka_options(servers, topic, extra, startingOffsets=starting, endingOffsets=ending)
+    """A bounded read of a topic, from ``starting`` to ``ending`` offsets (JSON offset maps allowed).
+
+    ``min_partitions`` splits large offset ranges into more tasks than the
+    topic has partitions (default: the cluster's cores), so a topic with few
+    partitions is still parsed by every core without a shuffle.
+    """
+    split = min_partitions or spark.sparkContext.defaultParallelism
+    opts = kafka_options(servers, topic, extra, startingOffsets=starting, endingOffsets=ending, minPartitions=split)
     return spark.read.format("kafka").options(**opts).load()
 
 
@@ -57,10 +64,17 @@ def read_topic_stream(
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     extra: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """An unbounded read of a topic; a checkpoint, once present, decides where it resumes."""
+    """An unbounded read of a topic; a checkpoint, once present, decides where it resumes.
+
+    ``max_offsets_per_trigger`` caps a micro-batch (none by default, so a
+    backlog is read in one batch); ``min_partitions`` splits each batch's
+    offset ranges over more tasks.
+    """
     opts = kafka_options(
-        servers, topic, extra, startingOffsets=starting, maxOffsetsPerTrigger=max_offsets_per_trigger
+        servers, topic, extra, startingOffsets=starting, maxOffsetsPerTrigger=max_offsets_per_trigger,
+        minPartitions=min_partitions,
     )
     return spark.readStream.format("kafka").options(**opts).load()
 
