@@ -89,3 +89,16 @@ def test_latest_published_summary(spark, odd):
     assert got == {c: utc(v[0]) for c, v in latest.items()}
     assert summaries.parse_formatted_sales(spark, odd).count() == len(raw)
 
+
+
+def test_summary_drift_joins_published_and_current(spark, odd):
+    published = {r.country: r for r in summaries.latest_published_summary(spark, odd).collect()}
+    current = {r.country: r for r in payments.sales_by_country(spark, odd).collect()}
+    got = {r.country: r for r in summaries.summary_drift(spark, odd).collect()}
+    assert set(got) == set(published) | set(current)
+    for country, r in got.items():
+        p, c = published.get(country), current.get(country)
+        assert r.published_sales == (p.sales if p else None)
+        assert r.current_orders == (c.orders if c else None)
+        if p and c and p.sales is not None and c.sales is not None:
+            assert r.sales_gap == c.sales - p.sales

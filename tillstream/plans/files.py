@@ -8,6 +8,7 @@ through :func:`tillstream.sources.files.read_payment_files`.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillstream.sources.tables import read_file_lines
 from tillstream.sources.topics import TopicSink, read_log
 
 PUBLISH_TOPIC = "pay.events.v1"
+log = logging.getLogger(__name__)
 
 
 def file_payments_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,8 @@ def publish_file_payments(
     shared checkpoint folder.
     """
     target = sink or TopicSink(PUBLISH_TOPIC, log_path=run_folder(spark, "publish_file_payments"))
-    publish_payments(file_payments_scan(spark, root), target, when)
+    sent = publish_payments(file_payments_scan(spark, root), target, when)
+    log.info("published %d payment messages to %s", sent, target.topic)
     if target.log_path is None:
         raise ValueError("messages sent to Kafka are read back with read_topic")
     return read_published(spark, target.log_path)

@@ -107,3 +107,33 @@ def latest_published_summary(spark: SparkSession, root: str) -> DataFrame:
     return parsed.groupBy("country").agg(F.max_by(row, order).alias("_r")).select(
         "country", "_r.sales", "_r.orders", "_r.published_at"
     )
+
+
+def summary_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the latest published summary beside the exact totals of the whole topic now.
+
+    Countries present on only one side keep nulls on the other. ``sales_gap``
+    and ``orders_gap`` are current minus published: how far the published
+    numbers are behind the topic (or off, when negative).
+    """
+    published = latest_published_summary(spark, root).select(
+        F.col("country").alias("_pc"),
+        F.col("sales").alias("published_sales"),
+        F.col("orders").alias("published_orders"),
+        "published_at",
+    )
+    decoded = decode_messages(read_messages(spark, root), fields=("amount", "country"), keep=())
+    current = totals.totals_by(decoded, "country").select(
+        F.col("country").alias("_cc"), F.col("sales").alias("current_sales"), F.col("orders").alias("current_orders")
+    )
+    joined = current.join(published, current["_cc"].eqNullSafe(published["_pc"]), "full_outer")
+    return joined.select(
+        F.when(F.col("_cc").isNotNull() | F.col("_pc").isNull(), F.col("_cc")).otherwise(F.col("_pc")).alias("country"),
+        "published_sales",
+        "published_orders",
+        "published_at",
+        "current_sales",
+        "current_orders",
+        (F.col("current_sales") - F.col("published_sales")).alias("sales_gap"),
+        (F.col("current_orders") - F.col("published_orders")).alias("orders_gap"),
+    )

@@ -22,22 +22,33 @@ def _fs(spark: SparkSession, path: str):
 
 
 def snapshot_writer(
-    path: str, console_rows: int | None = None, fmt: str = "parquet"
+    path: str, console_rows: int | None = None, fmt: str = "parquet", keep: int = 3
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping each trigger's complete result as a snapshot under ``path``.
 
     With ``console_rows`` it also prints that many rows, untruncated, like the
-    console sink. The batch is persisted while it is used twice.
+    console sink. The batch is persisted while it is used twice. Of the
+    snapshots this writer made in the current run, only the newest ``keep``
+    are kept; older ones are removed once a newer one is complete.
     """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{path}/{BATCH_PREFIX}{batch_id:012d}"
         batch = batch.persist()
         try:
             if console_rows:
                 batch.show(console_rows, truncate=False)
-            batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_PREFIX}{batch_id:012d}")
+            batch.write.mode("overwrite").format(fmt).save(target)
         finally:
             batch.unpersist()
+        if target not in written:
+            written.append(target)
+        while len(written) > keep:
+            old = written.pop(0)
+            hpath, fs = _fs(spark, old)
+            fs.delete(hpath, True)
 
     return write
 
