@@ -8,6 +8,7 @@ import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,3 +231,13 @@ def test_encode_round_trip(spark, odd):
         if all(row[f] is None for f in brute.FIELDS):
             assert r.payload == "{}"
 
+
+
+def test_numbering_equals_row_number_over_many_ranges(spark, medium):
+    decoded = decode_messages(payments.read_messages(spark, medium), fields=("amount", "country"),
+                              keep=("partition", "offset"))
+    order = [F.col("amount").asc_nulls_first(), F.col("partition").asc(), F.col("offset").asc()]
+    got = totals.numbered(decoded, order, within=["country"], partitions=37)
+    want = decoded.withColumn("row_no", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
+    key = ["partition", "offset", "row_no"]
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())

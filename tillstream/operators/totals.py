@@ -18,6 +18,11 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle-partition count, which a cluster sizes for its data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def totals_by(df: DataFrame, keys: Sequence[str] | str, measure: str = "amount") -> DataFrame:
     """One row per distinct key: ``sales`` sums the non-null measure (null if none), ``orders`` counts it.
 
@@ -54,7 +59,9 @@ def numbered(
     """
     within = list(within)
     sort = [F.col(c).asc_nulls_first() for c in within] + list(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # An explicit count keeps adaptive execution from merging ranges differently
+    # for the two readers below; the shuffle-partition setting sizes it for the data.
+    n = partitions or shuffle_partitions(df)
     ranged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)

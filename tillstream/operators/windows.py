@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.totals import shuffle_partitions
 from tillstream.schemas import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
 MICROS_PER_DAY = 86_400_000_000
@@ -108,9 +109,10 @@ def late_rows(
     maximum, a small table of chunk maxima supplies what earlier chunks saw,
     and the two combine. Returns the late rows with ``behind_seconds``.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     slim = df.select(within, order_col, time_col)
-    chunked = slim.repartitionByRange(n, F.col(within).asc_nulls_first(), F.col(order_col).asc_nulls_first()).withColumn(
+    keys = [F.col(within).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
+    # An explicit count keeps the chunks identical for both readers below.
+    chunked = slim.repartitionByRange(partitions or shuffle_partitions(df), *keys).withColumn(
         "_chunk", F.spark_partition_id()
     )
     in_chunk = Window.partitionBy("_chunk", within).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
