@@ -44,10 +44,11 @@ def read_payment_files(spark: SparkSession, path: str, glob: str = "*.csv", recu
     the line split keeps line numbers, which a line-oriented reader loses.
     """
     files = (
-        spark.read.option("wholetext", "true")
+        spark.read.format("text")
+        .option("wholetext", "true")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
-        .text(path)
+        .load(path)
         .select(F.input_file_name().alias("path"), "value")
     )
     return lines_of_text(files).select(*[F.col(f.name).cast(f.dataType) for f in FILE_LINES.fields])
