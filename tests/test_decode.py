@@ -152,3 +152,10 @@ def test_quarantine_split_is_exact(spark, odd, scratch):
             assert rejected[key].reason == status
         else:
             assert key not in rejected
+
+
+def test_corrupt_record_column_is_optional(spark):
+    payloads = ['{"payment_id":1,"amount":2}', "not json", '{"payment_id":"x","amount":3}']
+    rows = _decoded_rows(spark, payloads, fields=("payment_id", "amount"), corrupt_column="_bad")
+    assert [r["_bad"] for r in rows] == [None, "not json", '{"payment_id":"x","amount":3}']
+    assert (rows[0]["payment_id"], rows[2]["payment_id"], rows[2]["amount"]) == (1, None, Decimal("3.00"))

@@ -29,16 +29,30 @@ def as_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def decode_payment(text: Column | str, money: T.DataType = MONEY, fields: tuple[str, ...] = PAYMENT_FIELDS) -> Column:
+def decode_payment(
+    text: Column | str,
+    money: T.DataType = MONEY,
+    fields: tuple[str, ...] = PAYMENT_FIELDS,
+    corrupt_column: str | None = None,
+) -> Column:
     """Parse a JSON payment object into a struct of typed fields.
 
     Field names match exactly and unknown fields are ignored. A field that is
     missing, null or of the wrong type is null while the others survive; a
     payload that is not one JSON object gives a struct of nulls (or null).
     Quoted numbers are accepted for the money field only, rounded half-up.
+
+    With ``corrupt_column`` the struct gains that string field holding the raw
+    text of any payload Spark could not read completely, mistyped fields
+    included; the fields it could read keep their values.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, payment_schema(money, fields), JSON_READ_OPTIONS)
+    schema = payment_schema(money, fields)
+    options = dict(JSON_READ_OPTIONS)
+    if corrupt_column:
+        schema = schema.add(corrupt_column, T.StringType(), True)
+        options["columnNameOfCorruptRecord"] = corrupt_column
+    return F.from_json(c, schema, options)
 
 
 def object_check(text: Column | str) -> Column:

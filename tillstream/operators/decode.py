@@ -28,12 +28,16 @@ def decode_messages(
     fields: tuple[str, ...] = PAYMENT_FIELDS,
     money: T.DataType = MONEY,
     keep: tuple[str, ...] = MESSAGE_ID,
+    corrupt_column: str | None = None,
 ) -> DataFrame:
     """One row per message: the envelope columns in ``keep`` then the decoded payment fields.
 
     Undecodable messages keep their row with null fields. Only the fields asked
     for are materialised by the JSON reader, so a two-field summary parses less.
-    Works on batch and streaming DataFrames alike.
+    Works on batch and streaming DataFrames alike. ``corrupt_column`` adds
+    Spark's corrupt-record column, holding the text of payloads that were not
+    read completely.
     """
-    record = decode_payment(as_text("value"), money, fields).alias("_record")
-    return messages.select(*keep, record).select(*keep, *[F.col("_record")[f].alias(f) for f in fields])
+    record = decode_payment(as_text("value"), money, fields, corrupt_column).alias("_record")
+    out = [*fields, corrupt_column] if corrupt_column else list(fields)
+    return messages.select(*keep, record).select(*keep, *[F.col("_record")[f].alias(f) for f in out])

@@ -34,8 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs arrive in many splits and pass unchanged. A small table
     stored as a single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, root: str, name: str = "payment_messages", spread_out: bool = True) -> DataFrame:
