@@ -83,21 +83,21 @@ def write_validated(messages: DataFrame, path: str, mode: str = "errorifexists")
     """Write valid payments and the quarantine in one pass, as two tables under ``path``.
 
     A single partitioned write puts every message in exactly one of
-    ``verdict=valid`` and ``verdict=quarantine``; the input is read once.
+    ``outcome=valid`` and ``outcome=quarantine``; the input is read once.
     """
     classified = classify_payments(messages).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    classified.write.mode(mode).partitionBy("verdict").parquet(path)
+    classified.write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def read_valid(spark, path: str) -> DataFrame:
     """The valid payments table written by :func:`write_validated`."""
-    table = spark.read.parquet(path).where(F.col("verdict") == "valid")
+    table = spark.read.parquet(path).where(F.col("outcome") == "valid")
     return table.select("partition", "offset", "timestamp", *PAYMENT_FIELDS)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
     """The quarantine table written by :func:`write_validated`: position, payload text and reason."""
-    table = spark.read.parquet(path).where(F.col("verdict") == "quarantine")
+    table = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
     return table.select("partition", "offset", "payload", "reason")
