@@ -20,7 +20,9 @@ def redelivered(decoded: DataFrame) -> DataFrame:
         decoded.groupBy("payment_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_distinct("value").alias("distinct_payloads"),
+            # A 256-bit digest stands in for the payload bytes in the distinct step,
+            # so the shuffle carries 32 bytes per message instead of the payload.
+            F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_payloads"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
             F.count("payment_id").alias("_ids"),
