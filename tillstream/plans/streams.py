@@ -9,6 +9,8 @@ restarts from the checkpoint and processes only what arrived since.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans.files import read_published
@@ -26,11 +28,19 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return work or run_folder(spark, name)
 
 
+def _name(job: str) -> str:
+    """A query name unique among active queries, so runs of the same job can overlap."""
+    return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
 def window_summary_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The complete windowed summary in display text, as the last trigger emitted it."""
     w = _work(spark, "window_summary_stream", work)
     jobs.run_until_done(
-        jobs.window_summary(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW)
+        jobs.window_summary(
+            stream_messages(spark, root), f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW,
+            name=_name("window_summary"),
+        )
     )
     return latest_snapshot(spark, f"{w}/snapshots")
 
@@ -41,7 +51,7 @@ def window_summary_append(spark: SparkSession, root: str, work: str | None = Non
     jobs.run_until_done(
         jobs.closed_windows(
             stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW,
-            name="window_summary_append", console_rows=jobs.CONSOLE_ROWS,
+            name=_name("window_summary_append"), console_rows=jobs.CONSOLE_ROWS,
         )
     )
     return read_batches(spark, f"{w}/out").select(*WINDOW_COLUMNS, "batch_id")
@@ -51,7 +61,9 @@ def window_summary_update(spark: SparkSession, root: str, work: str | None = Non
     """Windows whose totals changed, as each update-mode trigger emitted them, with the batch id."""
     w = _work(spark, "window_summary_update", work)
     jobs.run_until_done(
-        jobs.window_updates(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW)
+        jobs.window_updates(
+            stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW, name=_name("window_updates")
+        )
     )
     return read_batches(spark, f"{w}/out").select(*WINDOW_COLUMNS, "batch_id")
 
@@ -61,7 +73,7 @@ def window_summary_snapshots(spark: SparkSession, root: str, work: str | None =
     """The last complete snapshot of the numeric windowed summary."""
     w = _work(spark, "window_summary_snapshots", work)
     messages = stream_messages(spark, root, max_files_per_trigger=max_files_per_trigger)
-    jobs.run_until_done(jobs.window_snapshots(messages, f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW))
+    jobs.run_until_done(jobs.window_snapshots(messages, f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW, name=_name("window_snapshots")))
     return latest_snapshot(spark, f"{w}/snapshots").select(*WINDOW_COLUMNS)
 
 
@@ -69,7 +81,10 @@ def stream_country_totals(spark: SparkSession, root: str, work: str | None = Non
     """Running country totals after every message has been processed."""
     w = _work(spark, "stream_country_totals", work)
     jobs.run_until_done(
-        jobs.country_totals(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW)
+        jobs.country_totals(
+            stream_messages(spark, root), f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW,
+            name=_name("country_totals"),
+        )
     )
     return latest_snapshot(spark, f"{w}/snapshots").select("country", "sales", "orders")
 
@@ -77,21 +92,27 @@ def stream_country_totals(spark: SparkSession, root: str, work: str | None = Non
 def land_payments_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The append-only table of decoded messages the ingest stream has landed."""
     w = _work(spark, "land_payments_stream", work)
-    jobs.run_until_done(jobs.land_payments(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/table", AVAILABLE_NOW))
+    jobs.run_until_done(jobs.land_payments(
+        stream_messages(spark, root), f"{w}/checkpoint", f"{w}/table", AVAILABLE_NOW, name=_name("land_payments")
+    ))
     return spark.read.parquet(f"{w}/table")
 
 
 def stream_dedupe_payments(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """One row per payment id, as the deduplicating stream let it through."""
     w = _work(spark, "stream_dedupe_payments", work)
-    jobs.run_until_done(jobs.dedupe_payments(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW))
+    jobs.run_until_done(jobs.dedupe_payments(
+        stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW, name=_name("dedupe_payments")
+    ))
     return spark.read.parquet(f"{w}/out")
 
 
 def stream_closed_windows_to_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The folder of files the append-mode windowed summary wrote, read back."""
     w = _work(spark, "stream_closed_windows_to_files", work)
-    jobs.run_until_done(jobs.closed_windows(stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW))
+    jobs.run_until_done(jobs.closed_windows(
+        stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW, name=_name("closed_windows")
+    ))
     return spark.read.parquet(f"{w}/out").select(*WINDOW_COLUMNS)
 
 
@@ -101,7 +122,7 @@ def stream_window_event_time(spark: SparkSession, root: str, work: str | None =
     jobs.run_until_done(
         jobs.closed_windows(
             stream_messages(spark, root), f"{w}/checkpoint", f"{w}/out", AVAILABLE_NOW,
-            name="window_event_time", time_col="payment_date",
+            name=_name("window_event_time"), time_col="payment_date",
         )
     )
     return spark.read.parquet(f"{w}/out").select(*WINDOW_COLUMNS)
@@ -112,5 +133,7 @@ def publish_landing_folder(spark: SparkSession, folder: str, path_column: str |
     """Publish every data line of the files in ``folder`` once; return the published messages decoded."""
     w = _work(spark, "publish_landing_folder", work)
     lines = stream_payment_files(spark, folder, glob=glob, path_column=path_column)
-    jobs.run_until_done(jobs.publish_landed_files(lines, f"{w}/checkpoint", f"{w}/messages", AVAILABLE_NOW))
+    jobs.run_until_done(jobs.publish_landed_files(
+        lines, f"{w}/checkpoint", f"{w}/messages", AVAILABLE_NOW, name=_name("publish_landed_files")
+    ))
     return read_published(spark, f"{w}/messages")
