@@ -54,7 +54,9 @@ def utc_day(col: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / MICROS_PER_DAY).cast("int"))
 
 
-def daily_totals(df: DataFrame, time_col: str = "payment_date", key: str = "country", measure: str = "amount") -> DataFrame:
+def daily_totals(
+    df: DataFrame, time_col: str = "payment_date", key: str = "country", measure: str = "amount"
+) -> DataFrame:
     """Sales and orders per key and UTC day; a null time forms a null day."""
     return df.groupBy(F.col(key), utc_day(time_col).alias("day")).agg(
         F.sum(measure).alias("sales"),

@@ -17,7 +17,9 @@ from tillstream.session import run_folder
 from tillstream.sources.tables import read_messages
 
 
-def _decoded(spark: SparkSession, root: str, fields=PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"), money=None):
+def _decoded(
+    spark: SparkSession, root: str, fields=PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"), money=None
+):
     messages = read_messages(spark, root)
     if money is None:
         return decode_messages(messages, fields=fields, keep=keep)
@@ -127,7 +129,9 @@ def redelivered_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_payments(spark: SparkSession, root: str) -> DataFrame:
     """One message per payment id: the first to arrive, with all its decoded fields."""
-    carried = ["partition", "offset", "timestamp", "customer_id", "amount", "payment_date", "city", "district", "country"]
+    carried = [
+        "partition", "offset", "timestamp", "customer_id", "amount", "payment_date", "city", "district", "country"
+    ]
     return dedupe.first_arrivals(_decoded(spark, root), carried)
 
 

@@ -73,7 +73,11 @@ def window_summary_snapshots(spark: SparkSession, root: str, work: str | None =
     """The last complete snapshot of the numeric windowed summary."""
     w = _work(spark, "window_summary_snapshots", work)
     messages = stream_messages(spark, root, max_files_per_trigger=max_files_per_trigger)
-    jobs.run_until_done(jobs.window_snapshots(messages, f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW, name=_name("window_snapshots")))
+    jobs.run_until_done(
+        jobs.window_snapshots(
+            messages, f"{w}/checkpoint", f"{w}/snapshots", AVAILABLE_NOW, name=_name("window_snapshots")
+        )
+    )
     return latest_snapshot(spark, f"{w}/snapshots").select(*WINDOW_COLUMNS)
 
 

@@ -73,7 +73,15 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").load(root)
+    # A single exported file is read by as many tasks as it has splits; deal
+    # its rows over the cores when that is fewer, as the batch readers do.
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        splits = spark.read.parquet(path).rdd.getNumPartitions()
+    except Exception:
+        return stream
+    return stream.repartition(cores) if splits < cores else stream
 
 
 def stream_messages(spark: SparkSession, root: str, name: str = "payment_messages",

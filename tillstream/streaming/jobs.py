@@ -27,7 +27,9 @@ DEFAULT_TRIGGER: Mapping[str, object] = {"processingTime": "1 minute"}
 CONSOLE_ROWS = 10
 
 
-def windowed_summary(messages: DataFrame, time_col: str = "timestamp", delay: str | None = WATERMARK_DELAY) -> DataFrame:
+def windowed_summary(
+    messages: DataFrame, time_col: str = "timestamp", delay: str | None = WATERMARK_DELAY
+) -> DataFrame:
     """Numeric sales and orders per country and sliding window, with a watermark on ``time_col``."""
     fields = ("amount", "country") if time_col == "timestamp" else ("amount", time_col, "country")
     keep = ("timestamp",) if time_col == "timestamp" else ()
@@ -142,7 +144,9 @@ def closed_windows(
     return start_query(windowed, name, checkpoint, "append", trigger, fmt=fmt, path=output)
 
 
-def land_payments(messages: DataFrame, checkpoint: str, table: str, trigger=None, name: str = "land_payments") -> StreamingQuery:
+def land_payments(
+    messages: DataFrame, checkpoint: str, table: str, trigger=None, name: str = "land_payments"
+) -> StreamingQuery:
     """Append every message, decoded, to a Parquet table; the file sink commits each batch exactly once."""
     return start_query(decode_messages(messages), name, checkpoint, "append", trigger, fmt="parquet", path=table)
 
@@ -155,7 +159,8 @@ def dedupe_payments(
     The state holds every id seen, so it grows with distinct payments; the
     RocksDB state store keeps it on local disk with checkpointed changes.
     """
-    decoded = decode_messages(messages, fields=("payment_id", "customer_id", "amount", "payment_date", "country"), keep=())
+    fields = ("payment_id", "customer_id", "amount", "payment_date", "country")
+    decoded = decode_messages(messages, fields=fields, keep=())
     unique = decoded.where(F.col("payment_id").isNotNull()).dropDuplicates(["payment_id"])
     return start_query(unique, name, checkpoint, "append", trigger, fmt="parquet", path=output)
 
