@@ -19,6 +19,7 @@ from tillstream.functions.formatting import format_orders, format_sales
 from tillstream.operators import files as file_ops
 from tillstream.operators import publish, totals
 from tillstream.operators.decode import decode_messages
+from tillstream.operators.rows import rows_with
 from tillstream.operators.windows import window_totals
 from tillstream.schemas import WATERMARK_DELAY
 from tillstream.streaming.sinks import batch_appender, snapshot_writer
@@ -161,7 +162,7 @@ def dedupe_payments(
     """
     fields = ("payment_id", "customer_id", "amount", "payment_date", "country")
     decoded = decode_messages(messages, fields=fields, keep=())
-    unique = decoded.where(F.col("payment_id").isNotNull()).dropDuplicates(["payment_id"])
+    unique = rows_with(decoded, "payment_id").dropDuplicates(["payment_id"])
     return start_query(unique, name, checkpoint, "append", trigger, fmt="parquet", path=output)
 
 
