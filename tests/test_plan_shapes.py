@@ -66,3 +66,26 @@ def test_top_countries_is_a_top_k(spark, small):
 def test_row_numbers_use_range_partitioning(spark, small):
     plan = _plan(payments.payment_order_in_country(spark, small))
     assert "rangepartitioning" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        payments.payload_status,
+        payments.dedupe_payments,
+        payments.redelivered_payments,
+        payments.publish_delay,
+        payments.country_spellings,
+        approx.approx_customers_by_country,
+        approx.approx_amount_quantiles,
+        approx.approx_top_customers,
+        windows.sliding_window_sales,
+    ],
+)
+def test_each_payload_is_parsed_once(spark, small, query):
+    plan = _plan(query(spark, small))
+    assert plan.count("from_json(") == 1
+
+
+def test_each_line_is_split_once(spark, small):
+    assert _plan(files.file_bad_lines(spark, small)).count("from_csv(") == 1
