@@ -135,3 +135,9 @@ def test_latest_windows_display(spark, odd, rows):
     for r, (_, (sales, orders)) in zip(got, order):
         assert r.sales == (None if sales is None else f"{sales:,.2f}")
         assert r.orders == f"{orders:,}"
+
+
+def test_window_orders_add_up_to_twice_the_amounts(spark, odd, rows):
+    with_both = sum(1 for r in rows if r["amount"] is not None and r["timestamp"] is not None)
+    total = windows.sliding_window_sales(spark, odd).agg({"orders": "sum"}).collect()[0][0]
+    assert total == 2 * with_both
