@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import math
 from decimal import Decimal
@@ -159,3 +160,12 @@ def test_corrupt_record_column_is_optional(spark):
     rows = _decoded_rows(spark, payloads, fields=("payment_id", "amount"), corrupt_column="_bad")
     assert [r["_bad"] for r in rows] == [None, "not json", '{"payment_id":"x","amount":3}']
     assert (rows[0]["payment_id"], rows[2]["payment_id"], rows[2]["amount"]) == (1, None, Decimal("3.00"))
+
+
+def test_payload_status_by_hour(spark, odd):
+    raw = pq.read_table(f"{odd}/payment_messages.parquet", columns=["timestamp", "value"]).to_pylist()
+    expected = collections.Counter(
+        (utc(r["timestamp"]).replace(minute=0, second=0, microsecond=0), _status(r["value"])) for r in raw
+    )
+    got = {(utc(r.hour_start), r.status): r.messages for r in payments.payload_status_by_hour(spark, odd).collect()}
+    assert got == dict(expected)

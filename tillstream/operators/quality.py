@@ -16,7 +16,7 @@ def _first(*checks: tuple[Column, str], default: str | None) -> Column:
     return out.otherwise(F.lit(default))
 
 
-def payload_status(messages: DataFrame) -> DataFrame:
+def payload_status(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Each message with the first problem of its payload, or 'ok'.
 
     In order: 'null', 'empty' (no bytes or only white space), 'not_object'
@@ -24,7 +24,7 @@ def payload_status(messages: DataFrame) -> DataFrame:
     'no_amount', 'no_country', 'no_payment_date' for a field that decodes to null.
     Each check is computed once per message before the first match is chosen.
     """
-    checks = _checks(messages, ("payment_id", "amount", "country", "payment_date"))
+    checks = _checks(messages, ("payment_id", "amount", "country", "payment_date"), keep=keep)
     rec = F.col("_rec")
     status = _first(
         (F.col("_null"), "null"),
@@ -36,7 +36,7 @@ def payload_status(messages: DataFrame) -> DataFrame:
         (rec["payment_date"].isNull(), "no_payment_date"),
         default="ok",
     )
-    return checks.select("partition", "offset", status.alias("status"))
+    return checks.select(*keep, status.alias("status"))
 
 
 def _checks(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

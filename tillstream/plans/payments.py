@@ -48,6 +48,15 @@ def payload_status(spark: SparkSession, root: str) -> DataFrame:
     return quality.payload_status(read_messages(spark, root))
 
 
+def payload_status_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of message time, how many messages had each payload status: data quality over time."""
+    statuses = quality.payload_status(read_messages(spark, root), keep=("partition", "offset", "timestamp"))
+    hour = F.window("timestamp", "1 hour")
+    return statuses.groupBy(hour.alias("_h"), "status").agg(F.count(F.lit(1)).alias("messages")).select(
+        F.col("_h.start").alias("hour_start"), "status", "messages"
+    )
+
+
 def quarantine_payloads(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Split messages into valid payments and a quarantine in one write; returns the quarantine.
 
