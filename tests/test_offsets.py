@@ -41,6 +41,7 @@ def _norm(v):
         ("latest_commits", offsets.LATEST_COMMITS_SQL),
         ("consumer_lag", offsets.CONSUMER_LAG_SQL),
         ("late_messages", offsets.LATE_MESSAGES_SQL),
+        ("commit_lag_history", offsets.COMMIT_LAG_HISTORY_SQL),
     ],
 )
 @pytest.mark.parametrize("table", ["odd", "medium"])
@@ -58,7 +59,7 @@ def test_late_rows_across_chunks(spark):
     times[150] = base + dt.timedelta(minutes=5)
     times[199] = base + dt.timedelta(minutes=187)
     msgs = messages(spark, ["{}"] * 200, times=times)
-    late = {r.offset: r.behind_seconds for r in late_rows(msgs, partitions=9).collect()}
+    late = {r.offset: r.behind_seconds for r in late_rows(msgs, offsets_per_bucket=17).collect()}
     assert late == {150: (149 - 5) * 60.0, 199: (198 - 187) * 60.0}
 
 
@@ -87,3 +88,23 @@ def test_resume_job_rerun_reads_nothing(spark, medium, scratch):
     assert first.count() > 0
     second = offsets.resume_from_commits(spark, medium, output=f"{scratch}/b", commit_log=f"{scratch}/commits")
     assert second.count() == 0
+
+
+def test_lag_at_commits_across_chunks(spark):
+    # Made-up partition: a message a minute, one of them late, and three commits.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [base + dt.timedelta(minutes=i) for i in range(100)]
+    times[60] = base + dt.timedelta(minutes=10)
+    msgs = messages(spark, ["{}"] * 100, times=times, first_offset=1000)
+    commits = spark.createDataFrame(
+        [
+            ("g", "t", 0, 1005, base + dt.timedelta(minutes=20), None),
+            ("g", "t", 0, 1005, base + dt.timedelta(minutes=20), None),
+            ("g", "t", 0, 1090, base + dt.timedelta(minutes=99), None),
+            ("h", "t", 0, 1000, base - dt.timedelta(minutes=1), None),
+        ],
+        OFFSET_COMMITS,
+    )
+    got = sorted((r.group_id, r.next_offset, r.log_end_offset, r.lag)
+                 for r in offset_ops.lag_at_commits(msgs, commits, micros_per_bucket=7 * 60_000_000).collect())
+    assert got == [("g", 1005, 1061, 56), ("g", 1090, 1100, 10), ("h", 1000, None, None)]

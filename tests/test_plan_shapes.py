@@ -63,9 +63,9 @@ def test_top_countries_is_a_top_k(spark, small):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_row_numbers_use_range_partitioning(spark, small):
+def test_row_numbers_read_checkpointed_ranges(spark, small):
     plan = _plan(payments.payment_order_in_country(spark, small))
-    assert "rangepartitioning" in plan
+    assert "ExistingRDD" in plan and "from_json(" not in plan
 
 
 @pytest.mark.parametrize(

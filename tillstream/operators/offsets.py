@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.windows import running_max
+
 
 def partition_ranges(messages: DataFrame) -> DataFrame:
     """Per log partition: offset range, message count, holes in the range and time range."""
@@ -114,3 +116,47 @@ def next_commits(read: DataFrame, group: str, topic: str | None = None) -> DataF
         F.current_timestamp().alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"),
     )
+
+
+# Slice of time per bucket of the running maximum of offsets: one log partition's
+# messages of five minutes meet in one task.
+MICROS_PER_BUCKET = 300_000_000
+
+
+def lag_at_commits(messages: DataFrame, commits: DataFrame, micros_per_bucket: int = MICROS_PER_BUCKET) -> DataFrame:
+    """Every distinct commit with the log end offset its partition had reached by the commit time.
+
+    ``log_end_offset`` is one past the largest offset among the partition's
+    messages with a timestamp at or before ``committed_at`` (null if none);
+    ``lag`` is that minus the committed ``next_offset``. Messages and commits
+    are merged in time order per partition and a running maximum of message
+    offsets is read off at each commit, without holding a partition in one task.
+    """
+    events = messages.select(
+        "partition",
+        F.col("timestamp").alias("_time"),
+        F.lit(0).alias("_kind"),
+        F.col("offset").alias("_offset"),
+        F.lit(None).cast("string").alias("group_id"),
+        F.lit(None).cast("bigint").alias("next_offset"),
+    )
+    marks = commits.select("group_id", "partition", "next_offset", "committed_at").distinct().select(
+        "partition",
+        F.col("committed_at").alias("_time"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_offset"),
+        "group_id",
+        "next_offset",
+    )
+    # Messages sort before a commit stamped at the same instant, so they count as reached.
+    bucket = F.floor(F.unix_micros("_time") / F.lit(micros_per_bucket))
+    merged = running_max(events.unionByName(marks), "partition", ["_time", "_kind"], "_offset", "_reached", bucket)
+    log_end = F.col("_reached") + 1
+    return merged.where(F.col("_kind") == 1).select(
+        "group_id",
+        "partition",
+        F.col("_time").alias("committed_at"),
+        "next_offset",
+        log_end.alias("log_end_offset"),
+        (log_end - F.col("next_offset")).alias("lag"),
+    )

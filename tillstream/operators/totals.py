@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.session import ensure_checkpoint_dir
+
 
 def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -56,17 +58,23 @@ def numbered(
     table of (task, group) counts turns local indexes into global ones, and
     joins back (Spark broadcasts it once it sees its real size). Rows tied on
     every sort column are numbered in an arbitrary order among themselves.
+
+    The ranged rows are checkpointed to the shared folder before the two
+    readers use them: recomputing them could sample different range bounds and
+    give the same row another task and position.
     """
     within = list(within)
     sort = [F.col(c).asc_nulls_first() for c in within] + list(order)
     # An explicit count keeps adaptive execution from merging ranges differently
     # for the two readers below; the shuffle-partition setting sizes it for the data.
     n = partitions or shuffle_partitions(df)
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
     group = ["_task", *within]
     blocks = ranged.groupBy(*group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))

@@ -8,14 +8,17 @@ streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.totals import shuffle_partitions
 from tillstream.schemas import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
 MICROS_PER_DAY = 86_400_000_000
 
+# Block of log offsets per bucket of a running maximum: a bucket's rows meet in
+# one task, and a log partition's offsets are unique, so a bucket never holds more.
+OFFSETS_PER_BUCKET = 1_000_000
+
 
 def window_totals(
     df: DataFrame,
@@ -94,41 +97,60 @@ def leader_per_window(windowed: DataFrame, key: str = "country") -> DataFrame:
     )
 
 
+def running_max(
+    df: DataFrame,
+    within: str,
+    order: list[str],
+    value: str,
+    name: str,
+    bucket: Column,
+    include_current: bool = True,
+) -> DataFrame:
+    """Each row with the largest ``value`` among rows of its ``within`` group up to it in ``order``.
+
+    With ``include_current`` false only strictly earlier rows count. A window
+    over ``within`` would hold a whole group (say, a log partition) in one task,
+    so rows are cut into buckets by ``bucket``, a column that never decreases
+    along ``order`` (a block of offsets, a slice of time). Each bucket takes its
+    own running maximum, a small table of bucket maxima supplies what earlier
+    buckets saw, and the two combine. Buckets come from the data, so both
+    readers of the rows agree on them however Spark runs the tasks.
+    """
+    cut = df.withColumn("_bucket", bucket)
+    last = 0 if include_current else -1
+    in_bucket = Window.partitionBy(within, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    local = cut.withColumn("_local", F.max(value).over(in_bucket))
+    bucket_max = cut.groupBy(within, "_bucket").agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = bucket_max.select(
+        F.col(within).alias("_w"), F.col("_bucket").alias("_b"), F.max("_bmax").over(before).alias("_carry")
+    )
+    joined = local.join(
+        carry, (local["_bucket"] == carry["_b"]) & local[within].eqNullSafe(carry["_w"]), "left"
+    )
+    return joined.select(
+        *[local[c].alias(c) for c in df.columns], F.greatest(F.col("_local"), F.col("_carry")).alias(name)
+    )
+
+
 def late_rows(
     df: DataFrame,
     within: str = "partition",
     order_col: str = "offset",
     time_col: str = "timestamp",
     delay_seconds: int = 600,
-    partitions: int | None = None,
+    offsets_per_bucket: int = OFFSETS_PER_BUCKET,
 ) -> DataFrame:
     """Rows whose time is more than the delay behind the largest earlier time of their log partition.
 
     ``high`` is the largest ``time_col`` among rows of the same ``within`` value
-    with a smaller ``order_col``. A per-partition running maximum would hold a
-    whole log partition in one task, so the rows are range-partitioned on
-    (within, order) into bounded chunks: each chunk computes its own running
-    maximum, a small table of chunk maxima supplies what earlier chunks saw,
-    and the two combine. Returns the late rows with ``behind_seconds``.
+    with a smaller ``order_col`` (:func:`running_max` over strictly earlier
+    rows, in blocks of ``offsets_per_bucket`` offsets). Returns the late rows
+    with ``behind_seconds``.
     """
     slim = df.select(within, order_col, time_col)
-    keys = [F.col(within).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
-    # An explicit count keeps the chunks identical for both readers below.
-    chunked = slim.repartitionByRange(partitions or shuffle_partitions(df), *keys).withColumn(
-        "_chunk", F.spark_partition_id()
-    )
-    in_chunk = Window.partitionBy("_chunk", within).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local", F.max(time_col).over(in_chunk))
-    chunk_max = chunked.groupBy("_chunk", within).agg(F.max(time_col).alias("_cmax"))
-    before = Window.partitionBy(within).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.select("_chunk", F.col(within).alias("_w"), F.max("_cmax").over(before).alias("_carry"))
-    joined = local.join(carry, (local["_chunk"] == carry["_chunk"]) & local[within].eqNullSafe(carry["_w"]), "left")
-    with_high = joined.select(
-        local[within].alias(within),
-        local[order_col].alias(order_col),
-        local[time_col].alias(time_col),
-        F.greatest(F.col("_local"), F.col("_carry")).alias("_high"),
-    )
+    bucket = F.floor(F.col(order_col) / F.lit(offsets_per_bucket))
+    with_high = running_max(slim, within, [order_col], time_col, "_high", bucket, include_current=False)
     behind = (F.unix_micros(F.col("_high")) - F.unix_micros(F.col(time_col))) / 1e6
     return with_high.where(F.col("_high").isNotNull() & (behind > delay_seconds)).select(
         within, order_col, time_col, behind.alias("behind_seconds")

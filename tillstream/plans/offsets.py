@@ -62,6 +62,11 @@ def resume_from_commits(
     return spark.read.parquet(f"{out}/totals")
 
 
+def commit_lag_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every consumer commit with how far the log had grown by then and how far behind the group was."""
+    return offsets.lag_at_commits(read_messages(spark, root, spread_out=False), read_offset_commits(spark, root))
+
+
 def late_messages(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
     """Messages more than the watermark delay behind the largest earlier time of their partition."""
     return late_rows(read_messages(spark, root, spread_out=False), delay_seconds=delay_seconds)
@@ -123,6 +128,19 @@ SELECT grid.*,
 FROM grid
 """
 
+COMMIT_LAG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, "partition", next_offset, committed_at FROM offset_commits)
+SELECT c.group_id, c."partition", c.committed_at, c.next_offset,
+       reached.last_offset + 1 AS log_end_offset,
+       reached.last_offset + 1 - c.next_offset AS lag
+FROM c
+LEFT JOIN LATERAL (
+    SELECT max(m."offset") AS last_offset
+    FROM payment_messages m
+    WHERE m."partition" = c."partition" AND m."timestamp" <= c.committed_at
+) reached ON true
+"""
+
 LATE_MESSAGES_SQL = """
 WITH h AS (
     SELECT "partition", "offset", "timestamp",

@@ -61,3 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder for ``DataFrame.checkpoint``; named under the shared folder if unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_folder(spark)}/tillstream/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
