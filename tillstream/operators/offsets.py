@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import join_small
 from tillstream.operators.windows import running_max
 
 
@@ -73,9 +74,10 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "end_offset",
     )
     slim = messages.select(F.col("partition").alias("_mp"), F.col("offset").alias("_mo"))
+    positions = starts.select("group_id", "partition", "start_offset")
     counted = (
-        slim.join(starts.select("group_id", "partition", "start_offset"),
-                  (slim["_mp"] == F.col("partition")) & (slim["_mo"] >= F.col("start_offset")), "inner")
+        join_small(slim, positions,
+                   (slim["_mp"] == positions["partition"]) & (slim["_mo"] >= positions["start_offset"]), "inner")
         .groupBy("group_id", "partition")
         .agg(F.count(F.lit(1)).alias("remaining"))
         .select(F.col("group_id").alias("_g2"), F.col("partition").alias("_p2"), "remaining")
@@ -98,7 +100,7 @@ def start_positions(commits: DataFrame, group: str) -> DataFrame:
 def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Messages at or after the group's latest committed offsets; uncommitted partitions from the start."""
     starts = start_positions(commits, group)
-    joined = messages.join(starts, messages["partition"] == starts["_p"], "left")
+    joined = join_small(messages, starts, messages["partition"] == starts["_p"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_p", "_start")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import join_small
 from tillstream.session import ensure_checkpoint_dir
 
 
@@ -56,7 +57,7 @@ def numbered(
     on (within, order), so Spark's sampled bounds split a hot group across
     tasks. Each task's position counter then gives a local index; a small
     table of (task, group) counts turns local indexes into global ones, and
-    joins back (Spark broadcasts it once it sees its real size). Rows tied on
+    joins back, broadcast once its size is checked. Rows tied on
     every sort column are numbered in an arbitrary order among themselves.
 
     The ranged rows are checkpointed to the shared folder before the two
@@ -82,7 +83,7 @@ def numbered(
     earlier = Window.partitionBy(*within).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     cond = [ranged["_task"] == blocks["_task"]] + [ranged[c].eqNullSafe(blocks[c]) for c in within]
-    out = ranged.join(blocks, cond, "inner").select(
+    out = join_small(ranged, blocks, cond, "inner").select(
         ranged["*"],
         (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int").alias(name),
     )
@@ -109,14 +110,14 @@ def with_group_totals(
 
     Written as an aggregate joined back on the key instead of a window over the
     key, so a hot key is pre-aggregated in every task and the join side is one
-    row per key.
+    row per key; that side is broadcast once its size is checked.
     """
     totals = totals_by(df, key, measure).select(
         F.col(key).alias("_key"),
         F.col("sales").alias(f"{prefix}sales"),
         F.col("orders").alias(f"{prefix}orders"),
     )
-    joined = df.join(totals, df[key].eqNullSafe(totals["_key"]), "left")
+    joined = join_small(df, totals, df[key].eqNullSafe(totals["_key"]), "left")
     return joined.drop("_key")
 
 
