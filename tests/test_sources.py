@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from tillstream.operators import files as file_ops
-from tillstream.sources.files import read_payment_files, stream_payment_files
+from tillstream.sources.files import read_payment_csv, read_payment_files, stream_payment_files
 from tillstream.streaming.jobs import run_until_done, start_query
 
 # Made-up landed files: a byte-order mark and CR line endings in one, a swapped header in the other.
@@ -45,3 +45,11 @@ def test_stream_reads_each_file_once(spark, scratch):
         run_until_done(start_query(payments, "landed", f"{scratch}/ck", "append", {"availableNow": True},
                                    fmt="parquet", path=f"{scratch}/out"))
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_csv_reader_binds_by_position(spark, scratch):
+    _land(f"{scratch}/landing")
+    rows = sorted(read_payment_csv(spark, f"{scratch}/landing/dt=2024-01-01/b.csv").collect(), key=str)
+    assert [(r.payment_id, str(r.amount), r.payment_date, r.city, r.country) for r in rows] == [
+        (4, "6.00", "2024-01-01T00:00:00Z", "Borea", "Hill")
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.schemas import FILE_LINES
+from tillstream.schemas import FILE_LINES, payment_schema
 
 # Options that make the delimited summary file round-trip exactly: '|' separated,
 # a header, null written empty, surrounding spaces kept, quotes where needed.
@@ -73,6 +73,32 @@ def stream_payment_files(
     return lines_of_text(files.select(path.alias("path"), "value"))
 
 
+def read_payment_csv(
+    spark: SparkSession, path: str, enforce_schema: bool = True, options: dict | None = None
+) -> DataFrame:
+    """Clean payment files through Spark's CSV reader: '|'-separated, header skipped, fields by position.
+
+    The seven payment fields bind by position (``enforce_schema``), whatever
+    the header says; ``payment_date`` stays text. Files with blank lines,
+    repeated headers or quoted separators are better read with
+    :func:`read_payment_files`, which keeps line numbers for checking them.
+    """
+    schema = T.StructType(
+        [
+            T.StructField(f.name, T.StringType() if f.name == "payment_date" else f.dataType, True)
+            for f in payment_schema().fields
+        ]
+    )
+    opts = {
+        "sep": "|",
+        "header": "true",
+        "enforceSchema": str(enforce_schema).lower(),
+        "mode": "PERMISSIVE",
+        **(options or {}),
+    }
+    return spark.read.schema(schema).options(**opts).csv(path)
+
+
 def write_single_csv(df: DataFrame, path: str, overwrite: bool = False, options: dict | None = None) -> None:
     """Write rows, in their current order, as exactly one delimited file with a header under ``path``.
 
