@@ -102,3 +102,21 @@ def test_summary_drift_joins_published_and_current(spark, odd):
         assert r.current_orders == (c.orders if c else None)
         if p and c and p.sales is not None and c.sales is not None:
             assert r.sales_gap == c.sales - p.sales
+
+
+def test_summary_changes_follow_each_country(spark, odd):
+    parsed = sorted(summaries.parse_formatted_sales(spark, odd).collect(),
+                    key=lambda r: (str(r.country), r.published_at, r.partition, r.offset))
+    previous = {}
+    expected = {}
+    for r in parsed:
+        before = previous.get(r.country)
+        expected[(r.partition, r.offset)] = (None if before is None else before.sales,
+                                            None if before is None else before.orders)
+        previous[r.country] = r
+    got = summaries.summary_changes(spark, odd).collect()
+    assert len(got) == len(parsed)
+    for r in got:
+        assert (r.previous_sales, r.previous_orders) == expected[(r.partition, r.offset)]
+        if r.sales is not None and r.previous_sales is not None:
+            assert r.sales_change == r.sales - r.previous_sales

@@ -7,7 +7,7 @@ formatted as text with thousands separators as the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,32 @@ def latest_published_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def summary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every published summary with the same country's previous one and the change since.
+
+    Publications of a country are ordered by time, then partition and offset.
+    The summary topic holds one message per country and run, so a country's
+    publications number one per run, whatever the payment volume; the ordering
+    window runs per country over those.
+    """
+    parsed = parse_formatted_sales(spark, root)
+    per_country = Window.partitionBy("country").orderBy("published_at", "partition", "offset")
+    return parsed.select(
+        "country",
+        "published_at",
+        "partition",
+        "offset",
+        "sales",
+        "orders",
+        F.lag("sales").over(per_country).alias("previous_sales"),
+        F.lag("orders").over(per_country).alias("previous_orders"),
+    ).select(
+        "*",
+        (F.col("sales") - F.col("previous_sales")).alias("sales_change"),
+        (F.col("orders") - F.col("previous_orders")).alias("orders_change"),
+    )
+
+
 def summary_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the latest published summary beside the exact totals of the whole topic now.
 
