@@ -18,6 +18,7 @@ from tillstream.functions.lines import (
     split_fields,
     typed_fields,
 )
+from tillstream.operators.joins import join_small
 from tillstream.operators.rows import rows_with
 from tillstream.schemas import FILE_HEADER, PAYMENT_FIELDS
 
@@ -83,12 +84,18 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Data line texts that occur two or more times within or across files.
 
     Per text: copies, distinct files, and the first occurrence (smallest file
-    path, then smallest line number in it).
+    path, then smallest line number in it). A first pass counts 32-byte digests
+    of the texts, so only digests cross the shuffle for the many lines that
+    occur once; the second groups the texts of repeated digests exactly.
     """
+    data = data_lines(lines).withColumn("_digest", F.sha2(F.col("text"), 256))
+    repeated = (
+        data.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_digest")
+    )
+    candidates = join_small(data, repeated, "_digest", "left_semi")
     first = F.min(F.struct("file_path", "line_no"))
     return (
-        data_lines(lines)
-        .groupBy(F.col("text").alias("line"))
+        candidates.groupBy(F.col("text").alias("line"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_path").alias("files"),
