@@ -60,7 +60,7 @@ def publish_payments(
 
     Returns the number of messages sent, observed during the write itself, so
     the input is read once. ``cache_input`` persists the payments for callers
-    that run further actions on them.
+    that run further actions on the same DataFrame; they unpersist it when done.
     """
     if cache_input:
         payments = payments.persist()
