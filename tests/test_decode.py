@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import math
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -169,3 +171,22 @@ def test_payload_status_by_hour(spark, odd):
     )
     got = {(utc(r.hour_start), r.status): r.messages for r in payments.payload_status_by_hour(spark, odd).collect()}
     assert got == dict(expected)
+
+
+def _date_form(raw: bytes | None) -> str:
+    obj = brute.parse_object(raw)
+    value = None if obj is None else obj.get("payment_date")
+    if value is None:
+        return "missing"
+    text = value if isinstance(value, str) else json.dumps(value)
+    for name, pattern in quality.DATE_FORMS:
+        if re.match(pattern, text):
+            return name
+    return "other"
+
+
+def test_date_forms_by_partition(spark, odd):
+    raw = pq.read_table(f"{odd}/payment_messages.parquet", columns=["partition", "value"]).to_pylist()
+    expected = collections.Counter((r["partition"], _date_form(r["value"])) for r in raw)
+    got = {(r.partition, r.form): r.messages for r in payments.date_forms_by_partition(spark, odd).collect()}
+    assert got == dict(expected)

@@ -101,3 +101,29 @@ def read_quarantine(spark, path: str) -> DataFrame:
     """The quarantine table written by :func:`write_validated`: position, payload text and reason."""
     table = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
     return table.select("partition", "offset", "payload", "reason")
+
+
+# Text forms of payment_date, tested in this order; the first match names the form.
+DATE_FORMS = (
+    ("epoch_seconds", r"^-?\d+$"),
+    ("iso_utc", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"),
+    ("iso_offset", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:?\d{2}$"),
+    ("space_separated", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"),
+)
+
+
+def date_forms(messages: DataFrame) -> DataFrame:
+    """Per log partition, how many payloads carry payment_date in each text form.
+
+    Forms: 'missing' (absent, null, or no readable payload), 'epoch_seconds',
+    'iso_utc', 'iso_offset', 'space_separated', else 'other' (text that the
+    decoder turns into a null date). A number reads as its JSON text.
+    """
+    raw = F.from_json(as_text("value"), "payment_date string", {"mode": "PERMISSIVE"})["payment_date"]
+    staged = messages.select("partition", raw.alias("_raw"))
+    form = F.when(F.col("_raw").isNull(), F.lit("missing"))
+    for name, pattern in DATE_FORMS:
+        form = form.when(F.regexp_like(F.col("_raw"), F.lit(pattern)), F.lit(name))
+    return staged.groupBy("partition", form.otherwise(F.lit("other")).alias("form")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )

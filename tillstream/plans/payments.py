@@ -57,6 +57,11 @@ def payload_status_by_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def date_forms_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Per log partition, how many payloads carry payment_date in each text form, to find producers."""
+    return quality.date_forms(read_messages(spark, root))
+
+
 def quarantine_payloads(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Split messages into valid payments and a quarantine in one write; returns the quarantine.
 
