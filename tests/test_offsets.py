@@ -7,6 +7,7 @@ import datetime as dt
 import decimal
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from helpers import messages
@@ -108,3 +109,23 @@ def test_lag_at_commits_across_chunks(spark):
     got = sorted((r.group_id, r.next_offset, r.log_end_offset, r.lag)
                  for r in offset_ops.lag_at_commits(msgs, commits, micros_per_bucket=7 * 60_000_000).collect())
     assert got == [("g", 1005, 1061, 56), ("g", 1090, 1100, 10), ("h", 1000, None, None)]
+
+
+def test_late_share_by_hour(spark, odd):
+    raw = sorted(pq.read_table(f"{odd}/payment_messages.parquet", columns=["partition", "offset", "timestamp"])
+                 .to_pylist(), key=lambda r: (r["partition"], r["offset"]))
+    counts = collections.Counter()
+    late = collections.Counter()
+    high = {}
+    for r in raw:
+        p, ts = r["partition"], r["timestamp"]
+        earlier = high.get(p)
+        key = (p, ts.replace(minute=0, second=0, microsecond=0))
+        counts[key] += 1
+        if earlier is not None and (earlier - ts).total_seconds() > 600:
+            late[key] += 1
+        high[p] = ts if earlier is None else max(earlier, ts)
+    got = {(r.partition, r.hour_start): (r.messages, r.late) for r in offsets.late_share_by_hour(spark, odd).collect()}
+    want = {(p, h.replace(tzinfo=None) if h.tzinfo is None else h.astimezone(dt.timezone.utc).replace(tzinfo=None)):
+            (n, late[(p, h)]) for (p, h), n in counts.items()}
+    assert got == want

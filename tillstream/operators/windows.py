@@ -157,6 +157,38 @@ def late_rows(
     )
 
 
+def late_share(
+    df: DataFrame,
+    within: str = "partition",
+    order_col: str = "offset",
+    time_col: str = "timestamp",
+    delay_seconds: int = 600,
+    offsets_per_bucket: int = OFFSETS_PER_BUCKET,
+) -> DataFrame:
+    """Per log partition and hour of ``time_col``: messages, late messages and the late share.
+
+    Late is as in :func:`late_rows`: more than the delay behind the largest
+    earlier time of the partition.
+    """
+    slim = df.select(within, order_col, time_col)
+    bucket = F.floor(F.col(order_col) / F.lit(offsets_per_bucket))
+    marked = running_max(slim, within, [order_col], time_col, "_high", bucket, include_current=False)
+    behind = (F.unix_micros(F.col("_high")) - F.unix_micros(F.col(time_col))) / 1e6
+    late = F.col("_high").isNotNull() & (behind > delay_seconds)
+    hour = F.window(time_col, "1 hour")
+    return (
+        marked.groupBy(F.col(within), hour.alias("_h"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(late, F.lit(1))).alias("late"))
+        .select(
+            within,
+            F.col("_h.start").alias("hour_start"),
+            "messages",
+            "late",
+            (F.col("late") / F.col("messages")).alias("late_share"),
+        )
+    )
+
+
 def with_watermark(df: DataFrame, time_col: str = "timestamp", delay: str = WATERMARK_DELAY) -> DataFrame:
     """Declare allowed lateness on an event-time column of a stream."""
     return df.withWatermark(time_col, delay)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import offsets, totals
 from tillstream.operators.decode import decode_messages
-from tillstream.operators.windows import late_rows
+from tillstream.operators.windows import late_rows, late_share
 from tillstream.schemas import OFFSET_COMMITS
 from tillstream.session import path_exists, run_folder
 from tillstream.sources.tables import read_messages, read_offset_commits
@@ -67,6 +67,11 @@ def commit_lag_history(spark: SparkSession, root: str) -> DataFrame:
     return offsets.lag_at_commits(read_messages(spark, root, spread_out=False), read_offset_commits(spark, root))
 
 
+def late_share_by_hour(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
+    """Per partition and hour, the share of messages more than the watermark delay behind, to see buffering."""
+    return late_share(read_messages(spark, root, spread_out=False), delay_seconds=delay_seconds)
+
+
 def late_messages(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
     """Messages more than the watermark delay behind the largest earlier time of their partition."""
     return late_rows(read_messages(spark, root, spread_out=False), delay_seconds=delay_seconds)
