@@ -76,6 +76,8 @@ def test_row_numbers_read_checkpointed_ranges(spark, small):
         payments.redelivered_payments,
         payments.publish_delay,
         payments.country_spellings,
+        payments.payload_status_by_hour,
+        payments.date_forms_by_partition,
         approx.approx_customers_by_country,
         approx.approx_amount_quantiles,
         approx.approx_top_customers,
@@ -89,3 +91,8 @@ def test_each_payload_is_parsed_once(spark, small, query):
 
 def test_each_line_is_split_once(spark, small):
     assert _plan(files.file_bad_lines(spark, small)).count("from_csv(") == 1
+
+
+def test_drift_parses_each_topic_once(spark, small):
+    # One parse of the summary topic and one of the payments topic.
+    assert _plan(summaries.summary_drift(spark, small)).count("from_json(") == 2
