@@ -24,7 +24,7 @@ def payload_status(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     'no_amount', 'no_country', 'no_payment_date' for a field that decodes to null.
     Each check is computed once per message before the first match is chosen.
     """
-    checks = _checks(messages, ("payment_id", "amount", "country", "payment_date"), keep=keep)
+    checks = _payload_checks(messages, ("payment_id", "amount", "country", "payment_date"), keep=keep)
     rec = F.col("_rec")
     status = _first(
         (F.col("_null"), "null"),
@@ -39,7 +39,7 @@ def payload_status(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     return checks.select(*keep, status.alias("status"))
 
 
-def _checks(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def _payload_checks(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Payload text, framing flags and the decoded record, each computed once per message."""
     text = messages.select(*keep, F.col("value").isNull().alias("_null"), as_text("value").alias("_text"))
     return text.select(
@@ -60,7 +60,7 @@ def classify_payments(messages: DataFrame) -> DataFrame:
     'no_payment_id', 'no_amount', 'no_country'. ``payload`` keeps the text of
     rejected messages only.
     """
-    checks = _checks(messages, PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"))
+    checks = _payload_checks(messages, PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"))
     rec = F.col("_rec")
     reason = _first(
         (F.col("_null") | F.col("_blank") | ~F.col("_object"), "unparseable"),
