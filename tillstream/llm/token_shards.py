@@ -15,6 +15,7 @@ import os
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tillstream.sources.tables import read_table
 # Stands for a null key inside a shard.
 NO_KEY = -(1 << 63)
 # Encoded words that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 _ONE, _SIX, _LOW = np.uint64(1), np.uint64(6), np.uint64(63)
 
 
@@ -81,18 +82,48 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder(dict):
-    """Ids, as bytes, of words that a tokenizer never joins; each distinct word is encoded once."""
+    """Encodes texts word by word, and each distinct word once: maps words to their ids as bytes.
+
+    This needs a tokenizer that folds case, drops white space and never joins
+    letters with punctuation, so the ids of a text are those of its parts. A
+    tokenizer that gives other ids for a probe text is refused.
+    """
+
+    PROBE = "An Example, with\nSeveral (odd) words: caf\u00c9.. it's 42%!"
 
     def __init__(self, path: str, kind: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.kind = Tokenizer.from_file(path), kind
+        self.tokenizer, self.kind, self.stems = Tokenizer.from_file(path), kind, {}
+        if self.encode(self.PROBE) != self._whole(self.PROBE):
+            raise ValueError(f"{path} joins words or keeps case; its texts cannot be encoded word by word")
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _letters(self, stem: str) -> bytes:
+        """Ids of lower-case letters, straight from the model: there is nothing to normalise or to split."""
+        found = self.stems.get(stem)
+        if found is None:
+            if len(self.stems) >= REMEMBERED:
+                self.stems.clear()
+            parts = [stem] if stem.isascii() else [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(stem)]
+            ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
+            self.stems[stem] = found = np.array(ids, self.kind).tobytes()
+        return found
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, self.kind).tobytes()
+        stem = word.rstrip(".,;:!?*#$%&")
+        if stem.isalpha() and is_normalized("NFC", stem):
+            # Letters are folded one by one, without regard to their neighbours.
+            found = self._letters(stem.lower() if stem.isascii() else "".join(map(str.lower, stem)))
+            if len(stem) < len(word):
+                found += self[word[len(stem) :]]
+        else:
+            found = self._whole(word)
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -111,8 +142,8 @@ def write_shards(
     """Encode every text, append ``end_id`` to it, and write shards in ascending key order; return their list.
 
     The list has (first_key, last_key, path, documents, ids), one row per shard.
-    ``kind`` is the numpy type of a stored id. The tokenizer must treat white
-    space as a border and drop it, as word-level pre-tokenizers do. A null text
+    ``kind`` is the numpy type of a stored id. See ``WordEncoder``
+    for the tokenizers that fit. A null text
     is empty and has only the end id. Null keys come first. Rows that share a
     key are stored next to each other in the order of their texts. A task that
     is run again writes files of a new name, and only those it reports are listed.
@@ -215,7 +246,9 @@ def read_documents(shards: DataFrame, keys: DataFrame, key: str = "doc_id", kind
                         "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
                     })
 
-    ordered = wanted.repartitionByRange("key").sortWithinPartitions("key")
+    # The keys are few bytes, but each stands for a document to read, so they stay in as many parts as shuffles have.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = wanted.repartitionByRange(parts, "key").sortWithinPartitions("key")
     return ordered.mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids binary")
 
 
