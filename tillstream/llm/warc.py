@@ -245,7 +245,8 @@ def read_captures(wanted: DataFrame, parts: DataFrame, index: str, archive: str)
 
     # Records are read file by file and in order, so that one pass over each file serves all its captures.
     spots = ordered.mapInArrow(find, "file string, offset long, length long")
-    spots = spots.repartition("file").sortWithinPartitions("file", "offset")
+    # The places are few bytes but the records are not, so they stay in as many parts as shuffles have.
+    spots = spots.repartition(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file").sortWithinPartitions("file", "offset")
     return spots.mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
