@@ -35,11 +35,14 @@ from tillstream.llm.tables import Workspace, map_batches
 from tillstream.sources.tables import read_table
 
 # Most n-grams that the sets of one search task hold.
-TASK_NGRAMS = 4_000_000
+TASK_NGRAMS = 2_000_000
 
 # Cost of a binary search step against that of a heap step, as DivideSkip balances them.
 PROBE_COST = 0.0085
 
+# Entries of the short lists that a heap merges; more are counted in an array, with the same outcome.
+HEAP_ENTRIES = 2000
+
 
 def needed_overlap(a, b, percent: int):
     """Fewest common members of sets of sizes ``a`` and ``b`` whose similarity is at least ``percent`` %."""
@@ -130,11 +133,17 @@ class OverlapIndex:
         aside = min(least - 1, int(least / (PROBE_COST * math.log2(lengths.max() + 1) + 1)))
         short, long = tokens[: len(tokens) - aside], tokens[len(tokens) - aside :]
         n = len(self.sizes)
-        lists = [(self.postings[self.starts[t] : self.starts[t + 1]] - t * n).tolist() for t in short.tolist()]
-        counts = {x: sum(1 for _ in run) for x, run in itertools.groupby(heapq.merge(*(x for x in lists if x)))}
-        found = np.array([x for x, count in counts.items() if count >= least - aside], np.int64)
-        found = found[self.wanted[found]]
-        total = np.array([counts[x] for x in found.tolist()], np.int64)
+        lists = [self.postings[self.starts[t] : self.starts[t + 1]] - t * n for t in short.tolist()]
+        if sum(map(len, lists)) <= HEAP_ENTRIES:
+            merged = heapq.merge(*(x.tolist() for x in lists if len(x)))
+            counts = np.array([(x, sum(1 for _ in run)) for x, run in itertools.groupby(merged)], np.int64).reshape(-1, 2)
+            found, total = counts[:, 0], counts[:, 1]
+        else:
+            total = np.bincount(np.concatenate(lists), minlength=n)
+            found = np.flatnonzero(total)
+            total = total[found]
+        kept = self.wanted[found] & (total >= least - aside)
+        found, total = found[kept], total[kept]
         if len(long) and len(self.postings):
             for at in range(0, len(found), 1000):
                 keys = long[None, :] * n + found[at : at + 1000, None]
@@ -208,7 +217,7 @@ def _search_blocks(placed: DataFrame, docs: DataFrame, key: str, text: str, size
 def _place(members: DataFrame, blocks: str) -> DataFrame:
     """Put each member into blocks named by a SQL array of numbers, within its cluster."""
     return members.select("doc", "set_id", "rank", F.explode(F.expr(blocks)).alias("at"), "cluster").select(
-        "doc", "set_id", "rank", F.xxhash64("cluster", "at").alias("block")
+        "doc", "set_id", "rank", F.xxhash64("cluster", F.col("at").cast("long")).alias("block")
     )
 
 
