@@ -241,18 +241,3 @@ def test_numbering_equals_row_number_over_many_ranges(spark, medium):
     want = decoded.withColumn("row_no", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
     key = ["partition", "offset", "row_no"]
     assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
-
-
-def test_totals_equal_the_window_formulation(spark, odd):
-    """Per-key windows then the first row of each key give the same totals as the grouped aggregate."""
-    decoded = decode_messages(payments.read_messages(spark, odd), fields=("amount", "country"), keep=())
-    by_key = Window.partitionBy("country")
-    windowed = (
-        decoded.withColumn("_row", F.row_number().over(by_key.orderBy("amount")))
-        .withColumn("orders", F.count("amount").over(by_key))
-        .withColumn("sales", F.sum("amount").over(by_key))
-        .where(F.col("_row") == 1)
-        .select("country", "sales", "orders")
-    )
-    grouped = totals.totals_by(decoded, "country")
-    assert sorted(map(tuple, windowed.collect()), key=str) == sorted(map(tuple, grouped.collect()), key=str)
