@@ -190,3 +190,12 @@ def test_date_forms_by_partition(spark, odd):
     expected = collections.Counter((r["partition"], _date_form(r["value"])) for r in raw)
     got = {(r.partition, r.form): r.messages for r in payments.date_forms_by_partition(spark, odd).collect()}
     assert got == dict(expected)
+
+
+def test_only_one_complete_object_decodes(spark):
+    # Made-up payloads that are not one JSON object, then one that is.
+    bad = ['{"payment_id":1} x', '{"payment_id":1},{"payment_id":2}', '{"payment_id":1}{"payment_id":2}', "{'payment_id':1}", '{"payment_id":1']
+    rows = _decoded_rows(spark, [*bad, '{"payment_id":1}'], fields=("payment_id",))
+    assert [r["payment_id"] for r in rows] == [None] * len(bad) + [1]
+    status = quality.payload_status(messages(spark, bad)).collect()
+    assert {r["status"] for r in status} == {"not_object"}

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tillstream.schemas import MONEY, PAYMENT_FIELDS, payment_schema
 
 # JSON reader settings: times without an offset are UTC, whatever the session says.
-JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # JSON writer settings: ISO-8601 UTC with milliseconds and 'Z'; null fields left out.
 JSON_WRITE_OPTIONS = {
@@ -39,7 +39,7 @@ def decode_payment(
 
     Field names match exactly and unknown fields are ignored. A field that is
     missing, null or of the wrong type is null while the others survive; a
-    payload that is not one JSON object gives a struct of nulls (or null).
+    payload that is not one complete JSON object gives null.
     Quoted numbers are accepted for the money field only, rounded half-up.
 
     With ``corrupt_column`` the struct gains that string field holding the raw
@@ -52,14 +52,10 @@ def decode_payment(
     if corrupt_column:
         schema = schema.add(corrupt_column, T.StringType(), True)
         options["columnNameOfCorruptRecord"] = corrupt_column
-    return F.from_json(c, schema, options)
-
-
-def object_check(text: Column | str) -> Column:
-    """True when the text is one JSON object (any fields, even none); false for junk,
-    truncated text, arrays, bare values and null."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(c).isNotNull()
+        return F.from_json(c, schema, options)
+    # As the one value of an outer object, the text has to be complete JSON with nothing after it.
+    outer = T.StructType([T.StructField("payment", schema, True)])
+    return F.from_json(F.concat(F.lit('{"payment":'), c, F.lit("}")), outer, options)["payment"]
 
 
 def is_blank(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payload import as_text, decode_payment, is_blank, object_check
+from tillstream.functions.payload import as_text, decode_payment, is_blank
 from tillstream.schemas import PAYMENT_FIELDS
 
 
@@ -29,7 +29,7 @@ def payload_status(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     status = _first(
         (F.col("_null"), "null"),
         (F.col("_blank"), "empty"),
-        (~F.col("_object"), "not_object"),
+        (rec.isNull(), "not_object"),
         (rec["payment_id"].isNull(), "no_payment_id"),
         (rec["amount"].isNull(), "no_amount"),
         (rec["country"].isNull(), "no_country"),
@@ -47,7 +47,6 @@ def _payload_checks(messages: DataFrame, fields: tuple[str, ...], keep: tuple[st
         "_null",
         "_text",
         is_blank("_text").alias("_blank"),
-        object_check("_text").alias("_object"),
         decode_payment("_text", fields=fields).alias("_rec"),
     )
 
@@ -63,7 +62,7 @@ def classify_payments(messages: DataFrame) -> DataFrame:
     checks = _payload_checks(messages, PAYMENT_FIELDS, keep=("partition", "offset", "timestamp"))
     rec = F.col("_rec")
     reason = _first(
-        (F.col("_null") | F.col("_blank") | ~F.col("_object"), "unparseable"),
+        (F.col("_null") | F.col("_blank") | rec.isNull(), "unparseable"),
         (rec["payment_id"].isNull(), "no_payment_id"),
         (rec["amount"].isNull(), "no_amount"),
         (rec["country"].isNull(), "no_country"),
