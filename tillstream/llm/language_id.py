@@ -92,7 +92,7 @@ def _frequencies(texts: pa.Array) -> Iterator[np.ndarray]:
         buckets = [tb.gram_buckets(part.data, n, BITS) for n in GRAMS]
         for start, end in itertools.pairwise(part.offsets.tolist()):
             seen = np.concatenate([x[start:end] for x in buckets]) if end > start else np.zeros(0, np.int64)
-            yield np.sqrt(np.bincount(seen, minlength=1 << BITS) / max(len(seen), 1))
+            yield np.sqrt(np.bincount(seen, minlength=1 << BITS) / max(len(seen), 1)).astype(np.float32)
 
 
 def train(texts: list[str], languages: list[str]) -> LanguageModel:

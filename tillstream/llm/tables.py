@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.session import run_folder
 
 # Bytes of an intermediate table, as stored, up to which it is copied to every task.
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 2 << 20
 
 
 class Workspace:
