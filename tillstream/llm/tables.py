@@ -13,6 +13,9 @@ from tillstream.session import run_folder
 # Bytes of an intermediate table, as stored, up to which it is copied to every task.
 BROADCAST_BYTES = 2 << 20
 
+# Whether Spark removes a query's shuffle files when the query ends, not when the driver next collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A fresh folder under the cluster's shared checkpoint folder for tables that one run writes and reads again.
@@ -26,9 +29,14 @@ class Workspace:
         self.made: dict[str, str] = {}
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a table and return it read back."""
+        """Write a table and return it read back; the shuffles behind it free their disk at once."""
         path = f"{self.folder}/{len(self.made)}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEAN_SHUFFLES, "false")
+        self.spark.conf.set(CLEAN_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_SHUFFLES, before)
         self.made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
