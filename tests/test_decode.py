@@ -199,3 +199,27 @@ def test_only_one_complete_object_decodes(spark):
     assert [r["payment_id"] for r in rows] == [None] * len(bad) + [1]
     status = quality.payload_status(messages(spark, bad)).collect()
     assert {r["status"] for r in status} == {"not_object"}
+
+
+def test_amounts_and_dates_are_read_strictly(spark):
+    # Made-up payloads with values that look almost like amounts and dates.
+    rows = _decoded_rows(
+        spark,
+        [
+            '{"payment_id":1,"amount":"1,50"}',
+            '{"note":{"amount":"1,50"},"payment_id":1,"amount":2.5}',
+            '{"payment_id":1,"amount":NaN}',
+            '{"payment_id":1,"payment_date":"12:30:00"}',
+            '{"payment_id":1,"payment_date":"2024"}',
+            '{"payment_id":1,"payment_date":"2024-01-01"}',
+            '{"payment_id":1,"payment_date":"2024-01-01 00:00:00 Europe/Paris"}',
+            '{"payment_id":1,"payment_date":"1700000000"}',
+            '{"payment_id":1,"payment_date":1700000000.5}',
+            '{"payment_id":1,"payment_date":"2024-01-01T00:00:00-02:00"}',
+        ],
+    )
+    assert [r["payment_id"] for r in rows] == [1, 1, None, 1, 1, 1, 1, 1, 1, 1]
+    assert [r["amount"] for r in rows[:3]] == [None, Decimal("2.50"), None]
+    assert [r["payment_date"] for r in rows[3:8]] == [None] * 5
+    assert utc(rows[8]["payment_date"]) == dt.datetime(2023, 11, 14, 22, 13, 20, 500000, tzinfo=dt.timezone.utc)
+    assert utc(rows[9]["payment_date"]) == dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc)

@@ -15,6 +15,11 @@ from tillstream.schemas import MONEY, PAYMENT_FIELDS, payment_schema
 # JSON reader settings: times without an offset are UTC, whatever the session says.
 JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+# Date texts that are read: ISO-8601 with 'T' or a space, a fraction and an offset if there are any.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+HAS_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+
 # JSON writer settings: ISO-8601 UTC with milliseconds and 'Z'; null fields left out.
 JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
@@ -29,6 +34,25 @@ def as_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def _amount(text: Column, amount: Column) -> Column:
+    """The amount as read, but null where its text has a comma, which the JSON reader skips over."""
+    comma = F.regexp_like(text, F.lit(r'"amount"\s*:\s*"[^"]*,')) & F.get_json_object(text, "$.amount").contains(",")
+    return F.when(F.coalesce(comma, F.lit(False)), None).otherwise(amount)
+
+
+def _payment_date(text: Column, date: Column) -> Column:
+    """ISO-8601 text, in UTC unless it says otherwise, or a JSON number of epoch seconds; else null.
+
+    Only for digits is the payload looked at again, to tell a number from quoted digits.
+    """
+    iso = F.when(F.regexp_like(date, F.lit(r".{11}.*" + HAS_OFFSET)), date).otherwise(F.concat(date, F.lit("Z")))
+    quoted = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.payment_date", "variant")) == "STRING"
+    seconds = F.when(~quoted, F.timestamp_seconds(date.try_cast("decimal(18,6)")))
+    return F.when(F.regexp_like(date, F.lit(ISO_TIME)), iso.try_cast("timestamp")).when(
+        F.regexp_like(date, F.lit(NUMBER)), seconds
+    )
+
+
 def decode_payment(
     text: Column | str,
     money: T.DataType = MONEY,
@@ -41,6 +65,7 @@ def decode_payment(
     missing, null or of the wrong type is null while the others survive; a
     payload that is not one complete JSON object gives null.
     Quoted numbers are accepted for the money field only, rounded half-up.
+    Dates are full ISO-8601 times or JSON numbers of epoch seconds.
 
     With ``corrupt_column`` the struct gains that string field holding the raw
     text of any payload Spark could not read completely, mistyped fields
@@ -53,9 +78,24 @@ def decode_payment(
         schema = schema.add(corrupt_column, T.StringType(), True)
         options["columnNameOfCorruptRecord"] = corrupt_column
         return F.from_json(c, schema, options)
+    exact = isinstance(money, T.DecimalType)
+    if exact:
+        options["allowNonNumericNumbers"] = "false"
+    read = T.StructType([T.StructField(f.name, T.StringType() if f.name == "payment_date" else f.dataType) for f in schema])
     # As the one value of an outer object, the text has to be complete JSON with nothing after it.
-    outer = T.StructType([T.StructField("payment", schema, True)])
-    return F.from_json(F.concat(F.lit('{"payment":'), c, F.lit("}")), outer, options)["payment"]
+    outer = T.StructType([T.StructField("payment", read, True)])
+    record = F.from_json(F.concat(F.lit('{"payment":'), c, F.lit("}")), outer, options)["payment"]
+
+    def checked(r: Column) -> Column:
+        values = {f: r[f] for f in fields}
+        if exact and "amount" in values:
+            values["amount"] = _amount(c, r["amount"])
+        if "payment_date" in values:
+            values["payment_date"] = _payment_date(c, r["payment_date"])
+        return F.when(r.isNotNull(), F.struct(*[v.alias(f) for f, v in values.items()]))
+
+    # The lambda's argument is the record parsed once, however many of its fields are checked.
+    return F.transform(F.array(record), checked)[0]
 
 
 def is_blank(text: Column | str) -> Column:
