@@ -132,3 +132,22 @@ def test_publish_file_payments_round_trip(spark, small, scratch):
     )
     assert got == want
     assert {utc(r.payment_date) for r in back} == {when}
+
+
+def test_quotes_in_lines(spark):
+    # Made-up lines: doubled quotes, a final backslash, and quotes inside unquoted fields.
+    df = lines(
+        spark,
+        {
+            "a.csv": [
+                "header",
+                '1|2|3.00||"say ""hi"" | there"|d|Aland',
+                r'1|2|3.00||"c\"|d|Aland',
+                '1|2|3.00||5" pipe|6" x|Aland',
+            ]
+        },
+    )
+    rows = file_ops.file_payments(df).orderBy("line_no").collect()
+    assert [r.city for r in rows] == ['say "hi" | there', "c\\", '5" pipe']
+    assert {r.country for r in rows} == {"Aland"}
+    assert file_ops.bad_lines(df).count() == 0

@@ -49,12 +49,13 @@ def test_csv_file_round_trip(spark, odd, scratch):
 
 
 def test_csv_keeps_awkward_values(spark, scratch):
-    # Made-up countries: padded, holding the separator, a quote, empty and null.
-    payloads = [json.dumps({"amount": 1, "country": c}) for c in ["  Aland ", "Bo|rea", 'Cy"don', ""]]
+    # Made-up countries: padded, holding the separator, quotes, a backslash or a line break, empty and null.
+    countries = ["  Aland ", "Bo|rea", 'Cy"don', '"Dor"', "El\\", 'Fa\\"ro', "Gal\nway", ""]
+    payloads = [json.dumps({"amount": 1, "country": c}) for c in countries]
     payloads.append('{"amount":2}')
     summaries.write_summary_csv(messages(spark, payloads), f"{scratch}/s")
-    back = {r.country for r in read_csv(spark, f"{scratch}/s", SUMMARY_SCHEMA).collect()}
-    assert {"  Aland ", "Bo|rea", 'Cy"don', None} <= back
+    back = [(r.country, r.sales, r.orders) for r in read_csv(spark, f"{scratch}/s", SUMMARY_SCHEMA).collect()]
+    assert sorted(back, key=str) == sorted([(None, "2.00", "1"), *[(c, "1.00", "1") for c in countries]], key=str)
 
 
 def test_summary_topic(spark, odd):

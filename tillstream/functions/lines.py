@@ -47,6 +47,7 @@ def split_fields(col: Column | str) -> Column:
         {
             "sep": SEPARATOR,
             "quote": '"',
+            "escape": '"',
             "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
@@ -55,8 +56,11 @@ def split_fields(col: Column | str) -> Column:
 
 
 def field_count(col: Column | str) -> Column:
-    """Number of fields after quote handling: separators outside double-quoted spans, plus one."""
-    unquoted = F.regexp_replace(_c(col), r'"[^"]*"', "")
+    """Number of fields after quote handling: separators outside quoted fields, plus one.
+
+    Only a quote that starts a field opens a quoted one, and two quotes in it stand for one.
+    """
+    unquoted = F.regexp_replace(_c(col), r'(?<![^|])"[^"]*+(?:""[^"]*+)*+"', "")
     return F.size(F.split(unquoted, r"\|", -1))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillstream.schemas import FILE_LINES, payment_schema
 
 # Options that make the delimited summary file round-trip exactly: '|' separated,
-# a header, null written empty, surrounding spaces kept, quotes where needed.
+# a header, null written empty, empty text as two quotes, surrounding spaces kept, quotes where needed.
 SUMMARY_CSV_OPTIONS = {
     "sep": "|",
     "header": "true",
@@ -23,6 +23,8 @@ SUMMARY_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, a field without text or quotes takes the null value, which must differ from empty text.
+SUMMARY_READ_OPTIONS = {**SUMMARY_CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "multiLine": "true"}
 
 
 def lines_of_text(files: DataFrame, path_col: str = "path", text_col: str = "value") -> DataFrame:
@@ -111,8 +113,11 @@ def write_single_csv(df: DataFrame, path: str, overwrite: bool = False, options:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict | None = None) -> DataFrame:
-    """Read delimited files back with an explicit schema, binding columns by position."""
-    opts = {**SUMMARY_CSV_OPTIONS, **(options or {})}
+    """Read small delimited files back with an explicit schema, binding columns by position.
+
+    Quoted text may hold line breaks, so one task reads each file.
+    """
+    opts = {**SUMMARY_READ_OPTIONS, **(options or {})}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
