@@ -44,6 +44,13 @@ PROBE_COST = 0.0085
 HEAP_ENTRIES = 2000
 
 
+# Parts that a set is dealt into for each part that it signs: at first, and once common n-grams are known.
+DEALT, DEALT_AGAIN = 1.35, 2.5
+
+# Bits of the hash by which n-grams are counted to find the common ones.
+COUNT_BITS = 21
+
+
 def needed_overlap(a, b, percent: int):
     """Fewest common members of sets of sizes ``a`` and ``b`` whose similarity is at least ``percent`` %."""
     return -(-percent * (a + b) // (100 + percent))
@@ -57,12 +64,22 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(lows)
 
 
-def part_signatures(values: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _counter(scrambled: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram, from its scrambled hash."""
+    return (scrambled >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def part_signatures(
+    values: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, and the row of each; two linked sets share at least one.
 
     Sets of one size class can differ in ``apart`` members at most, and so in
-    that many parts. Empty parts say nothing, so they are left out as long as
-    more than ``apart`` parts of the set have members.
+    that many parts. A set signs its ``apart + 1`` strongest parts: those with
+    the most members that are not ``common`` (a flag per counter), then the most
+    members. One of them is equal in the linked set; of two linked sets, the one
+    whose weakest signed part is stronger has such a part that the other signs
+    too. Parts that a quoted passage alone can fill are thus mostly left out.
     """
     lows = size_classes(percent)
     out = []
@@ -70,20 +87,24 @@ def part_signatures(values: np.ndarray, rows: np.ndarray, sizes: np.ndarray, per
     for step in (0, 1):
         group = np.searchsorted(lows, np.maximum(sizes, 1), "right") - 1 + step
         apart = 2 * (lows[group + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = np.ceil(2 * (apart + 1) * np.exp(-lows[group] * percent / 100 / (apart + 1))).astype(np.int64)
-        parts = np.where((apart > 0) & (sizes > 0), apart + 1 + spare, 0)
+        parts = np.where((apart > 0) & (sizes > 0), np.ceil((DEALT if common is None else DEALT_AGAIN) * (apart + 1)).astype(np.int64), 0)
         base = np.cumsum(parts) - parts
         used = parts[rows] > 0
         row = rows[used]
         slot = base[row] + (values[used] % parts[row].astype(np.uint64)).astype(np.int64)
         total = np.zeros(parts.sum(), np.uint64)
         np.add.at(total, slot, scrambled[used])
+        strength = np.minimum(np.bincount(slot, minlength=len(total)), 15)
+        if common is not None:
+            rare = slot[~common[_counter(scrambled[used])]]
+            strength += 16 * np.minimum(np.bincount(rare, minlength=len(total)), 15)
         owner = np.repeat(np.arange(len(sizes)), parts)
-        full = total != 0
-        few = np.bincount(owner[full], minlength=len(sizes)) <= apart
-        kept = full | few[owner]
         number = np.arange(len(total)) - base[owner] + (group[owner] << 40)
-        out.append((tb.mix(total + tb.mix(number.astype(np.uint64)))[kept], owner[kept]))
+        signature = tb.mix(total + tb.mix(number.astype(np.uint64)))
+        # Sorted by row, then from the strongest part down; equally strong parts by their signature.
+        order = np.argsort((owner << 40 | (255 - strength) << 32).astype(np.uint64) | (signature >> np.uint64(32)))
+        signed = order[np.arange(len(total)) - base[owner] <= apart[owner]]
+        out.append((signature[signed], owner[signed]))
     return np.concatenate([x for x, _ in out]), np.concatenate([x for _, x in out])
 
 
@@ -214,6 +235,59 @@ def _search_blocks(placed: DataFrame, docs: DataFrame, key: str, text: str, size
     return dealt.mapInArrow(search, "block long, set_id long, root long")
 
 
+def _clusters(texts: DataFrame, size: int, percent: int, space: Workspace, name: str, common: np.ndarray | None = None) -> DataFrame:
+    """Return (set_id, cluster) for the sets of column ``text`` that share a part with another set."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def sign(batch: pa.RecordBatch) -> Iterator[dict]:
+        for _, values, rows, sizes, ids in _sets(batch["text"], size):
+            # Copies within the slice sign once, so a much copied text sends few rows.
+            once = np.zeros(len(ids), bool)
+            once[np.unique(ids, return_index=True)[1]] = True
+            keep = once[rows]
+            signature, row = part_signatures(values[keep], rows[keep], np.where(once, sizes, 0), percent, shared.value)
+            yield {"signature": signature.view(np.int64), "set_id": ids[row]}
+
+    signed = map_batches(texts, [F.col("text")], "signature long, set_id long", sign)
+    # Only (signature, set) pairs are sorted here, and the first set of a signature is carried along, not gathered.
+    first = F.expr("first(set_id) over (partition by signature order by set_id rows between unbounded preceding and current row)")
+    near = signed.select("set_id", first.alias("first")).where("set_id != first")
+    found = connected(near.select(F.col("first").alias("a"), F.col("set_id").alias("b")), space, name)
+    return found.select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+
+
+def _common_ngrams(texts: DataFrame, size: int) -> np.ndarray:
+    """A flag per counter: whether its n-grams occur in clearly more sets of column ``text`` than the average."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for _, values, _, _, _ in _sets(batch["text"], size):
+                total += np.bincount(_counter(tb.mix(values)), minlength=len(total))
+        used = np.flatnonzero(total)
+        for at in range(0, len(used), 100_000):
+            some = used[at : at + 100_000]
+            yield pa.RecordBatch.from_pydict({"counter": some, "n": total[some]})
+
+    counts = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    limit = F.expr(f"3 + 2 * sum(n) over () / {1 << COUNT_BITS}")
+    flags = np.zeros(1 << COUNT_BITS, bool)
+    flags[counts.withColumn("most", limit).where("n > most").select("counter").toArrow()["counter"].to_numpy()] = True
+    return flags
+
+
+def _cut(members: DataFrame, task_ngrams: int) -> DataFrame:
+    """Add to (doc, set_id, n, cluster) how many pieces the cluster needs, and the set's piece; rank 0 is the cluster's head."""
+    totals = members.groupBy("cluster").agg(
+        F.ceil(F.sum("n") / task_ngrams).cast("int").alias("pieces"), F.min("set_id").alias("head")
+    )
+    return (
+        members.join(totals, "cluster")
+        .withColumn("piece", F.expr("cast(pmod(xxhash64(set_id), pieces) as int)"))
+        .withColumn("rank", F.expr("if(set_id = head, 0, 1)"))
+    )
+
+
 def _place(members: DataFrame, blocks: str) -> DataFrame:
     """Put each member into blocks named by a SQL array of numbers, within its cluster."""
     return members.select("doc", "set_id", "rank", F.explode(F.expr(blocks)).alias("at"), "cluster").select(
@@ -252,35 +326,20 @@ def similar_groups(
     columns = [F.col(key).alias("doc"), F.col(text).alias("text")]
     all_docs = space.save(map_batches(docs, columns, f"doc {kind}, n long, set_id long", describe), "documents")
 
-    def sign(batch: pa.RecordBatch) -> Iterator[dict]:
-        for _, values, rows, sizes, ids in _sets(batch["text"], size):
-            # Copies within the slice sign once, so a much copied text sends few rows.
-            once = np.zeros(len(ids), bool)
-            once[np.unique(ids, return_index=True)[1]] = True
-            keep = once[rows]
-            signature, row = part_signatures(values[keep], rows[keep], np.where(once, sizes, 0), percent)
-            yield {"signature": signature.view(np.int64), "set_id": ids[row]}
-
-    signed = map_batches(docs.where(F.col(key).isNotNull()), [F.col(text).alias("text")], "signature long, set_id long", sign)
-    # Only (signature, set) pairs are sorted here, and the first set of a signature is carried along, not gathered.
-    first = F.expr("first(set_id) over (partition by signature order by set_id rows between unbounded preceding and current row)")
-    near = signed.select("set_id", first.alias("first")).where("set_id != first")
-    clusters = connected(near.select(F.col("first").alias("a"), F.col("set_id").alias("b")), space, "clusters")
-
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    clusters = _clusters(texts, size, percent, space, "clusters")
     classes = all_docs.where("doc is not null and set_id is not null").groupBy("set_id").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n")
     )
-    members = classes.join(clusters.select(F.col("node").alias("set_id"), F.col("root").alias("cluster")), "set_id")
-    members = space.save(members, "members")
-    totals = members.groupBy("cluster").agg(
-        F.ceil(F.sum("n") / task_ngrams).cast("int").alias("pieces"), F.min("set_id").alias("head")
-    )
-    members = space.save(
-        members.join(totals, "cluster")
-        .withColumn("piece", F.expr("cast(pmod(xxhash64(set_id), pieces) as int)"))
-        .withColumn("rank", F.expr("if(set_id = head, 0, 1)")),
-        "placed",
-    )
+    members = space.save(_cut(classes.join(clusters, "set_id"), task_ngrams), "members")
+    large = space.save(members.where("pieces > 1").select("doc", "set_id", "n"), "large")
+    if large.head(1):
+        # Passages that many documents quote hold large clusters together; parts chosen without them fall apart.
+        quoting = texts.join(space.hint(large.select("doc"), "large"), "doc")
+        again = _clusters(quoting, size, percent, space, "clusters-again", _common_ngrams(quoting, size))
+        members = space.save(
+            members.where("pieces = 1").unionByName(_cut(large.join(again, "set_id"), task_ngrams)), "members-again"
+        )
     # The head of a cluster is in each of its pieces, so what links with it is in one group.
     placed = space.save(_place(members, "if(rank = 0, sequence(0, pieces - 1), array(piece))"), "blocks")
     links = space.save(_search_blocks(space.hint(placed, "blocks"), docs, key, text, size, percent), "links")
