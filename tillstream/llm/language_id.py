@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
+from tillstream.llm.tables import bound_batches
 from tillstream.sources.tables import read_table
 
 # Languages (ISO 639-1) by family; a language that is not listed is a family of its own.
@@ -160,6 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
     ``und`` and 0. Repeated rows give repeated results.
     """
     chosen = docs.select(*(keep or ["doc_id"]), F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = chosen.drop("_text", "_letters").columns
     schema = chosen.drop("_text", "_letters").schema.add("lang_pred", "string").add("score", "double")
@@ -175,6 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", least: float = 0.0) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language is known with a score of at least ``least``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

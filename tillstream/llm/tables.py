@@ -17,6 +17,15 @@ BROADCAST_BYTES = 2 << 20
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# Bytes of text in one Arrow batch. A task holds several copies of a batch, in the JVM and in Python.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session cut Arrow batches by bytes, so that long documents do not make them large."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 class Workspace:
     """A fresh folder under the cluster's shared checkpoint folder for tables that one run writes and reads again.
 
@@ -24,6 +33,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, name: str):
+        bound_batches(spark)
         self.spark = spark
         self.folder = run_folder(spark, name)
         self.made: dict[str, str] = {}
@@ -74,4 +84,5 @@ def map_batches(
             for out in work(batch):
                 yield pa.RecordBatch.from_pydict(out)
 
+    bound_batches(df.sparkSession)
     return df.select(*columns).mapInArrow(run, schema)
