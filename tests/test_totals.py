@@ -176,6 +176,25 @@ def test_redelivered_payments(spark, odd, rows):
     assert got == expected
 
 
+def test_redelivery_delay(spark, odd, rows):
+    reached, ids, delays = {}, collections.defaultdict(list), collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["partition"], r["offset"])):
+        at = reached[r["partition"]] = max(reached.get(r["partition"], r["timestamp"]), r["timestamp"])
+        if r["payment_id"] is not None:
+            ids[r["payment_id"]].append((at, r["partition"], r["offset"], r["country"]))
+    for group in ids.values():
+        first, *again = sorted(group, key=lambda g: g[:3])
+        for g in again:
+            delays[g[3]].append((g[0] - first[0]).total_seconds())
+    expected = {}
+    for country, group in delays.items():
+        group.sort()
+        n = len(group)
+        expected[country] = (n, group[-(-50 * n // 100) - 1], group[-(-99 * n // 100) - 1], group[-1])
+    got = {r[0]: tuple(r)[1:] for r in payments.redelivery_delay(spark, odd).collect()}
+    assert expected and got == expected
+
+
 def test_dedupe_payments_keeps_first_arrival(spark, odd, rows):
     first = {}
     for r in sorted((r for r in rows if r["payment_id"] is not None),

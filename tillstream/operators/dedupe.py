@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import folded
+from tillstream.operators.windows import OFFSETS_PER_BUCKET, running_max
 
 
 def redelivered(decoded: DataFrame) -> DataFrame:
@@ -32,6 +33,39 @@ def redelivered(decoded: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_delays(decoded: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+    """Per country, how long after a payment's first delivery its other messages arrive, in seconds.
+
+    ``decoded`` needs payment_id, country, partition, offset and timestamp. A
+    redelivery may keep its old timestamp, so a message arrives at the largest
+    timestamp that its log partition has reached by its offset. Percentiles are
+    delays that occur: the smallest that enough of the delays do not exceed.
+    """
+    bucket = F.floor(F.col("offset") / F.lit(offsets_per_bucket))
+    arrived = running_max(decoded, "partition", ["offset"], "timestamp", "arrival", bucket)
+    first = arrived.where("payment_id is not null").groupBy("payment_id").agg(
+        F.min(F.struct("arrival", "partition", "offset", "country")).alias("first")
+    )
+    every = arrived.join(first, "payment_id").select(
+        "country", (F.unix_micros("arrival") - F.unix_micros("first.arrival")).alias("delay"), F.lit(1).alias("n")
+    )
+    # Each payment's first delivery is among them with no delay, and is taken off once.
+    firsts = first.select("first.country", F.lit(0).cast("long").alias("delay"), F.lit(-1).alias("n"))
+    delays = every.union(firsts).groupBy("country", "delay").agg(F.sum("n").alias("n")).where("n > 0")
+    upto = Window.partitionBy("country").orderBy("delay")
+    placed = delays.withColumn("upto", F.sum("n").over(upto))
+    totals = delays.groupBy(F.col("country").alias("_country")).agg(F.sum("n").alias("redeliveries"))
+    return (
+        placed.join(totals, F.col("country").eqNullSafe(F.col("_country")))
+        .groupBy("country", "redeliveries")
+        .agg(
+            F.expr("min(delay) filter (where 100 * upto >= 50 * redeliveries) / 1e6D").alias("p50_seconds"),
+            F.expr("min(delay) filter (where 100 * upto >= 99 * redeliveries) / 1e6D").alias("p99_seconds"),
+            F.expr("max(delay) / 1e6D").alias("max_seconds"),
+        )
+    )
+
+
 def first_arrivals(decoded: DataFrame, fields: list[str]) -> DataFrame:
     """One row per non-null payment_id: the message with the smallest timestamp, then partition, then offset.
 

@@ -114,7 +114,8 @@ def running_max(
     along ``order`` (a block of offsets, a slice of time). Each bucket takes its
     own running maximum, a small table of bucket maxima supplies what earlier
     buckets saw, and the two combine. Buckets come from the data, so both
-    readers of the rows agree on them however Spark runs the tasks.
+    readers of the rows agree on them however Spark runs the tasks. ``within``
+    must not be null.
     """
     cut = df.withColumn("_bucket", bucket)
     last = 0 if include_current else -1
@@ -125,9 +126,8 @@ def running_max(
     carry = bucket_max.select(
         F.col(within).alias("_w"), F.col("_bucket").alias("_b"), F.max("_bmax").over(before).alias("_carry")
     )
-    joined = local.join(
-        carry, (local["_bucket"] == carry["_b"]) & local[within].eqNullSafe(carry["_w"]), "left"
-    )
+    # Plain equality on the window's own keys lets the join use the window's partitioning.
+    joined = local.join(carry, (local[within] == carry["_w"]) & (local["_bucket"] == carry["_b"]), "left")
     return joined.select(
         *[local[c].alias(c) for c in df.columns], F.greatest(F.col("_local"), F.col("_carry")).alias(name)
     )

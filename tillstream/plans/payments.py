@@ -141,6 +141,13 @@ def redelivered_payments(spark: SparkSession, root: str) -> DataFrame:
     return dedupe.redelivered(decoded)
 
 
+def redelivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, how long after the first delivery payments arrive again: how long deduplication must remember."""
+    return dedupe.redelivery_delays(
+        _decoded(spark, root, fields=("payment_id", "country"), keep=("partition", "offset", "timestamp"))
+    )
+
+
 def dedupe_payments(spark: SparkSession, root: str) -> DataFrame:
     """One message per payment id: the first to arrive, with all its decoded fields."""
     carried = [
