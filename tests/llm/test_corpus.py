@@ -69,6 +69,21 @@ def test_groups_match_brute_force_whole_and_in_pieces(spark, task_ngrams):
     assert {tuple(r) for r in got} == brute_groups(texts, 3, 85)
 
 
+@pytest.mark.parametrize("known", [False, True])
+def test_linked_sets_sign_an_equal_part(known):
+    draw = np.random.default_rng(5)
+    common = draw.random(1 << jaccard_join.COUNT_BITS) < 0.5 if known else None
+    for size in [1, 2, 5, 9, 10, 40, 100, 333, 1000] * 20:
+        first = draw.integers(0, 1 << 63, size, np.uint64)
+        # As many members replaced, or only left out, as the threshold of 80 % allows.
+        gone = size // 9 if draw.random() < 0.5 else 0
+        second = np.concatenate([first[gone:], draw.integers(0, 1 << 63, gone, np.uint64)]) if gone else first[size // 5 :]
+        sizes = np.array([len(first), len(second)])
+        signed, rows = jaccard_join.part_signatures(np.concatenate([first, second]), np.repeat([0, 1], sizes), sizes, 80, common)
+        if gone or len(second) < size:
+            assert set(signed[rows == 0].tolist()) & set(signed[rows == 1].tolist())
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     items = spark.createDataFrame([(i, " ".join(words(20, 50 + i)) + ". " + " ".join(words(10, 90 + i)) + ".") for i in range(5)] + [(9, None)], "item_id long, text string")
     text = items.where("item_id = 3").first()["text"]

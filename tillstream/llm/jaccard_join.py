@@ -4,16 +4,18 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold, and linked documents form a group. The steps:
 
 1. Documents with equal sets are one class, found by a hash of the set.
-2. A set is dealt into parts by the hashes of its n-grams, one part more than
-   two linked sets can differ in, so linked sets have an equal part. Sets that
-   share a part are brought together in clusters. A passage that many
-   documents quote does not do this, as its n-grams fall into different parts.
+2. A set is dealt into parts by the hashes of its n-grams and signs some of them,
+   one more than two linked sets can differ in, so linked sets sign an equal part.
+   Sets that share a signed part are brought together in clusters. A set signs its
+   fullest parts, which a passage that many documents quote seldom fills alone.
+   Clusters too large for one task are signed again by parts without the n-grams
+   that are common in them.
 3. Within a cluster, an inverted index lists the sets that hold each n-gram.
    A set has to occur on at least T of the query's lists. DivideSkip merges the
    short lists with a heap and looks up the few candidates in the long ones by
    binary search. Sets already found are not searched for again.
 
-A cluster too large for one task is cut into pieces that meet pairwise where
+A cluster that is still too large for one task is cut into pieces that meet pairwise where
 that can still join groups, so no link between groups is lost.
 """
 
