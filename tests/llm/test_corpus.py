@@ -135,6 +135,24 @@ def test_mix_meets_its_targets(spark, medium):
     assert mixing.budgets([10, 100, 100], [5, 2, 1], 1.5, 2.0).tolist() == [20, 196 + 2 / 3, 98 + 1 / 3]
 
 
+def test_mix_meets_its_targets_with_one_long_document_per_source(spark):
+    # The long document is needed: the short ones have three fifths of the words, the target is five sixths.
+    rows = [(1000 * s + i, "w " * (730 if i == 0 else 3 + i % 5), None, f"s{s}", "x") for s in range(30) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    taken, target = {}, {}
+    for r in mixing.mix_plan(docs, weights=(1.0,), share=5 / 6).collect():
+        source = r["doc_id"] // 1000
+        taken[source], target[source] = taken.get(source, 0) + r["taken"], r["target"]
+    assert all(0 <= target[s] - taken[s] <= 0.005 * target[s] for s in target)
+    assert mixing.mixed(docs, weights=(1.0,), share=5 / 6).selectExpr("sum(length(text)) / 2").first()[0] == sum(taken.values())
+
+
+def test_large_documents_are_chosen_to_fill_the_budget():
+    assert sorted(mixing.choose([120, 100, 90], 192, 192, 192)) == [1, 2]
+    assert mixing.choose([120, 100, 90], 0, 192, 5) == []
+    assert mixing.choose([100_001, 7], 100_001, 100_001, 100_001) == [0]
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://WWW.Example.com/en/1?x", "http://a.example.com/en/", "http://b.com/x#y", "none", None, "http://c.net/es/2"]
     rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()

@@ -5,6 +5,10 @@ come first; the rest of the budget is a sample. For the sample every document
 draws an exponential key divided by its quality weight (Efraimidis and
 Spirakis), and documents are taken in the order of their keys until the budget
 is reached. Keys come from a hash of the document's key, so reruns agree.
+
+A source of few or very uneven documents can end far below its budget that way:
+the short documents are used up before a long one that no longer fits. Its long
+documents are then chosen first, so that they and the short ones fill the budget.
 """
 
 from __future__ import annotations
@@ -23,6 +27,14 @@ WEIGHTS = (5.0, 2.0, 1.0)
 STEPS = 4096
 # Times the gap that a too large document leaves is filled with later, smaller ones.
 FILLS = 4
+# Share of its target that a source may miss before its large documents are chosen first.
+TOLERANCE = 0.001
+# Share of a source's budget above which a document is large.
+LARGE = 0.01
+# Large documents of a source, in the order of keys, that are chosen from; they hold at least a hundred budgets.
+CHOICES = 10_000
+# Steps into which a budget is cut to choose large documents.
+CELLS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -66,11 +78,11 @@ def _keyed(docs: DataFrame, key: str, text: str, source: str, seed: int) -> Data
 def _take(left: DataFrame, state: list[tuple], spark: SparkSession) -> dict[int, tuple]:
     """How far each source gets in the order of keys within its budget: {source: (step, rank, words taken)}.
 
-    ``state`` has (source number, budget, step, rank) with the place reached so far.
+    ``state`` has (source number, budget, most words of a document, step, rank) with the place reached so far.
     """
-    now = spark.createDataFrame(state, "number int, budget double, at_step long, at_rank double")
+    now = spark.createDataFrame(state, "number int, budget double, most double, at_step long, at_rank double")
     open_ = left.join(F.broadcast(now), "number").where(
-        "size > 0 and size <= budget and struct(step, rank) > struct(at_step, at_rank)"
+        "size > 0 and size <= least(budget, most) and struct(step, rank) > struct(at_step, at_rank)"
     )
     steps = open_.groupBy("number", "budget", "step").agg(F.sum("size").alias("words"))
     steps = steps.withColumn("upto", F.expr("sum(words) over (partition by number order by step)"))
@@ -89,13 +101,78 @@ def _take(left: DataFrame, state: list[tuple], spark: SparkSession) -> dict[int,
     }
 
 
+def _draw(docs: DataFrame, budget: dict[int, float], most: dict[int, float]) -> tuple[dict[int, list[tuple]], dict[int, float]]:
+    """Take documents of up to ``most`` words in the order of keys: the cuts of each source, and the words it still lacks."""
+    at = dict.fromkeys(budget, (-1, -1.0))
+    cuts: dict[int, list[tuple]] = {i: [] for i in budget}
+    lacks = dict(budget)
+    for _ in range(FILLS):
+        state = [(i, lacks[i], most[i], *place) for i, place in at.items() if lacks[i] >= 1]
+        if not state:
+            break
+        taken = _take(docs, state, docs.sparkSession)
+        for i, words, longest, step, rank in state:
+            if i not in taken:
+                del at[i]
+                continue
+            to_step, to_rank, found = taken[i]
+            cuts[i].append((int(min(words, longest)), step, rank, to_step, to_rank))
+            lacks[i], at[i] = words - found, (to_step, to_rank)
+    return cuts, lacks
+
+
+def choose(sizes: Sequence[int], low: float, high: int, wish: float) -> list[int]:
+    """Positions of some ``sizes`` that sum up to between ``low`` and ``high``, as near to ``wish`` as possible.
+
+    If no sum is in between, the largest below ``low``. Of equal sums, the one found first in the given order.
+    """
+    unit = max(1, -(-high // CELLS))
+    cells = high // unit
+    # Rounded up, so that no choice exceeds ``high``.
+    steps = [min(cells, -(-size // unit)) if size <= high else cells + 1 for size in sizes]
+    reached, last = np.zeros(cells + 1, bool), np.zeros(cells + 1, np.int32)
+    reached[0] = True
+    for i, step in enumerate(steps):
+        if step <= cells:
+            new = step + np.flatnonzero(reached[: cells + 1 - step] & ~reached[step:])
+            reached[new], last[new] = True, i
+    sums = np.flatnonzero(reached)
+    cell = int(sums[np.lexsort((abs(sums * unit - wish), np.maximum(0, low - sums * unit)))[0]])
+    chosen = []
+    while cell:
+        chosen.append(int(last[cell]))
+        cell -= steps[chosen[-1]]
+    return chosen
+
+
+def _choose_large(docs: DataFrame, budget: dict[int, float]) -> dict[int, list[tuple]]:
+    """The large documents to take of each source, as (rank, size, words with all repeated rows).
+
+    They get their share of the source's words, or what the short documents cannot fill if that is more.
+    """
+    limits = docs.sparkSession.createDataFrame([(i, b, LARGE * b) for i, b in budget.items()], "number int, budget double, short double")
+    fits = docs.join(F.broadcast(limits), "number").where("size > 0 and size <= budget")
+    sums = fits.groupBy("number").agg(F.sum("size").alias("all"), F.expr("coalesce(sum(size) filter (where size <= short), 0)").alias("short"))
+    large = fits.where("size > short").groupBy("number", "rank", "size").agg(F.sum("size").alias("words"))
+    large = large.withColumn("place", F.expr("row_number() over (partition by number order by rank, size)"))
+    found: dict[int, list[tuple]] = {i: [] for i in budget}
+    for r in large.where(F.col("place") <= CHOICES).orderBy("number", "place").collect():
+        found[r["number"]].append((r["rank"], r["size"], r["words"]))
+    for r in sums.collect():
+        i, words = r["number"], budget[r["number"]]
+        wish = words * (r["all"] - r["short"]) / r["all"]
+        found[i] = [found[i][x] for x in choose([x[2] for x in found[i]], words - r["short"], int(words), wish)]
+    return found
+
+
 def plan_mix(
     docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], share: float, most: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The sizes and sampling keys of all documents, and one row per source with what to take of it.
 
-    A source's row has its size, target, whole passes, and the cuts of the
-    sample: documents up to ``size`` words between two places in the order of keys.
+    A source's row has its size, target, whole passes, and the sample: single
+    large documents, and cuts, which hold documents up to ``size`` words between
+    two places in the order of keys.
     """
     spark = docs.sparkSession
     space = Workspace(spark, "mix")
@@ -108,27 +185,28 @@ def plan_mix(
     passes = [int(t // s) if s else 0 for t, s in zip(target, sizes, strict=True)]
     names = spark.createDataFrame([(r["source"], i) for i, r in enumerate(sums)], "source string, number int")
     numbered = slim.join(F.broadcast(names), slim["source"].eqNullSafe(names["source"])).drop("source")
-    left = {i: (float(t - p * s), -1, -1.0) for i, (t, p, s) in enumerate(zip(target, passes, sizes, strict=True)) if s}
-    cuts: list[list[tuple]] = [[] for _ in sums]
-    for _ in range(FILLS):
-        state = [(i, *x) for i, x in left.items() if x[0] >= 1]
-        if not state:
-            break
-        taken = _take(numbered, state, spark)
-        for i, budget, step, rank in state:
-            if i not in taken:
-                del left[i]
-                continue
-            to_step, to_rank, words = taken[i]
-            cuts[i].append((int(budget), step, rank, to_step, to_rank))
-            left[i] = (budget - words, to_step, to_rank)
+    budget = {i: float(t - p * s) for i, (t, p, s) in enumerate(zip(target, passes, sizes, strict=True)) if s}
+    cuts, lacks = _draw(numbered, budget, budget)
+    single: dict[int, list[tuple]] = {}
+    short = {i: budget[i] for i, words in lacks.items() if words >= max(1, TOLERANCE * target[i])}
+    if short:
+        large = _choose_large(numbered, short)
+        rest = {i: b - sum(words for _, _, words in large[i]) for i, b in short.items()}
+        again, still = _draw(numbered, rest, {i: LARGE * b for i, b in short.items()})
+        for i in short:
+            if still[i] < lacks[i]:
+                cuts[i], single[i] = again[i], [(rank, size) for rank, size, _ in large[i]]
     cut = "size: bigint, step: bigint, rank: double, to_step: bigint, to_rank: double"
-    rows = [(r["source"], s, float(t), p, c) for r, s, t, p, c in zip(sums, sizes, target, passes, cuts, strict=True)]
-    return slim, spark.createDataFrame(rows, f"source_name string, source_size long, target double, passes int, cuts array<struct<{cut}>>")
+    rows = [
+        (r["source"], s, float(t), p, single.get(i, []), cuts.get(i, []))
+        for i, (r, s, t, p) in enumerate(zip(sums, sizes, target, passes, strict=True))
+    ]
+    kind = f"source_name string, source_size long, target double, passes int, single array<struct<rank: double, size: bigint>>, cuts array<struct<{cut}>>"
+    return slim, spark.createDataFrame(rows, kind)
 
 
-# How often the mix takes a document: the whole passes, and once more if one of the cuts holds it.
-COPIES = """passes + int(exists(cuts, c -> size > 0 and size <= c.size
+# How often the mix takes a document: the whole passes, and once more if it is in the sample.
+COPIES = """passes + int(exists(single, d -> rank = d.rank and size = d.size) or exists(cuts, c -> size > 0 and size <= c.size
     and struct(step, rank) > struct(c.step, c.rank) and struct(step, rank) <= struct(c.to_step, c.to_rank)))"""
 
 
