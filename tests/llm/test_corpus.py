@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillstream.llm import (
@@ -188,6 +189,11 @@ def test_learned_operators_on_held_out_rows(spark, medium):
     assert np.mean([r["kept"] == bool(good[r["doc_id"]]) for r in rows]) > 0.95
 
 
+def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, medium):
+    docs = documents(spark, ["some words", "12 34", "ein Wort", ""]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, medium).collect()} == {0, 2}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_and_empty_tables(spark, medium, empty):
     docs = odd_documents(spark).where("false") if empty else odd_documents(spark)

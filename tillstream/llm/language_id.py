@@ -176,7 +176,13 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", least: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is known with a score of at least ``least``."""
+    """The rows of ``docs``, with all their columns, whose language is known with a score of at least ``least``.
+
+    Without a model, as when no row has a language to learn from, every text with a letter stays.
+    """
+    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
+    if model is None:
+        return lettered
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -185,7 +191,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "t
             names, scores = predict_texts(shared.value, batch[text], np.ones(batch.num_rows, bool))
             yield batch.filter(pa.array((names != UNKNOWN) & (scores >= least)))
 
-    return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(run, docs.schema)
+    return lettered.mapInArrow(run, docs.schema)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:
