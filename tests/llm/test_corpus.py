@@ -70,6 +70,13 @@ def test_groups_match_brute_force_whole_and_in_pieces(spark, task_ngrams):
     assert {tuple(r) for r in got} == brute_groups(texts, 3, 85)
 
 
+def test_copies_are_told_by_text_where_keys_repeat_or_are_null(spark):
+    one, two, three, four = (" ".join(words(30, 200 + i)) for i in range(4))
+    rows = [(1, one), (5, one), (5, two), (5, two), (5, three), (None, three), (None, four), (None, four.upper()), (None, four)]
+    left = jaccard_join.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in left) == sorted([(1, one), (5, two), (5, three), (0, four)])
+
+
 @pytest.mark.parametrize("known", [False, True])
 def test_linked_sets_sign_an_equal_part(known):
     draw = np.random.default_rng(5)

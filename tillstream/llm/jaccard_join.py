@@ -379,20 +379,24 @@ def similar_groups(
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, but one document only of each group; see ``similar_groups``.
 
-    The document with the smallest key stays. Repeated rows of it also count as
-    one. Rows with a null key all stay, as nothing tells them apart.
+    The document with the smallest key stays. Rows that share a key count as one
+    document only if their texts are equal. Rows with a null key are compared
+    like all others, and stay only if no alike document has a key.
     """
     space = Workspace(docs.sparkSession, "near-copies")
-    groups = similar_groups(docs, key, text, size, percent)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("copy")).distinct()
-    copies = space.save(copies, "copies")
-    left = docs.join(space.hint(copies, "copies"), F.col(key) == F.col("copy"), "left_anti")
-    repeated = space.save(left.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(F.col(key).alias("again")), "repeated")
-    if not repeated.head(1):
-        return left
-    several = left.join(space.hint(repeated, "repeated"), F.col(key) == F.col("again"), "left_semi")
-    once = left.join(space.hint(repeated, "repeated"), F.col(key) == F.col("again"), "left_anti")
-    return once.union(several.dropDuplicates([key]))
+    shared = docs.groupBy(F.col(key).alias("id")).count().where("id is null or count > 1").head(1)
+    # Where keys do not tell documents apart, the digest of the text does; null keys come last.
+    exact = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), (exact if shared else F.col(key)).alias("id"), F.col(text).alias("text"))
+    groups = similar_groups(rows, "id", "text", size, percent)
+    copies = space.save(groups.where("id != component_id").select(F.col("id").alias("copy")).distinct(), "copies")
+    left = rows.join(space.hint(copies, "copies"), F.col("id") == F.col("copy"), "left_anti")
+    if not shared:
+        return left.select("row.*")
+    repeated = space.save(left.groupBy("id").count().where("count > 1").select(F.col("id").alias("again")), "repeated")
+    several = left.join(space.hint(repeated, "repeated"), F.col("id") == F.col("again"), "left_semi")
+    once = left.join(space.hint(repeated, "repeated"), F.col("id") == F.col("again"), "left_anti")
+    return once.union(several.dropDuplicates(["id"])).select("row.*")
 
 
 def trigram_groups(spark: SparkSession, folder: str) -> DataFrame:
