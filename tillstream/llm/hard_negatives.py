@@ -41,35 +41,37 @@ class SortedLists:
 
     def __init__(self, rows: np.ndarray, ids: np.ndarray):
         self.rows, self.ids = rows, ids
-        self.order = np.argsort(rows, axis=0, kind="stable").T
+        self.order = np.ascontiguousarray(np.argsort(rows, axis=0, kind="stable").T.astype(np.int32))
 
     def search(
         self, anchor: np.ndarray, eligible: np.ndarray, windows: list[tuple[float, float]], count: int
     ) -> tuple[list[np.ndarray], np.ndarray]:
         """For each window (lowest, highest score) the ``count`` best eligible rows in it, ties by smaller id; and the scores."""
         n = len(self.rows)
-        used = np.flatnonzero(anchor) if anchor.any() else np.arange(len(anchor))
-        lists = np.where(anchor[used, None] > 0, self.order[used, ::-1], self.order[used])
+        rising = np.flatnonzero(anchor > 0)
+        falling = np.flatnonzero(anchor < 0) if anchor.any() else np.arange(len(anchor))
         seen = np.zeros(n, bool)
         scores = np.zeros(n, self.rows.dtype)
-        open_windows = set(range(len(windows)))
         found = [np.zeros(0, np.int64)] * len(windows)
+        open_windows = set(range(len(windows)))
         depth = 0
         while depth < n and open_windows:
             upto = min(n, max(FIRST_DEPTH, 2 * depth))
-            fresh = np.zeros(n, bool)
-            fresh[lists[:, depth:upto]] = True
-            fresh = np.flatnonzero(fresh & ~seen)
-            seen[fresh] = True
-            scores[fresh] = self.rows[fresh] @ anchor
+            met = np.zeros(n, bool)
+            met[self.order[rising, n - upto : n - depth]] = True
+            met[self.order[falling, depth:upto]] = True
+            fresh = np.flatnonzero(met & ~seen)
+            seen |= met
+            scores[fresh] = self.rows.take(fresh, axis=0) @ anchor
             # No unseen row scores more than one with the last components read.
-            threshold = self.rows[lists[:, upto - 1], used] @ anchor[used]
+            ends = self.rows[self.order[rising, n - upto], rising] @ anchor[rising]
+            threshold = ends + self.rows[self.order[falling, upto - 1], falling] @ anchor[falling]
+            complete = seen.all()
             for w in list(open_windows):
                 low, high = windows[w]
                 inside = np.flatnonzero(seen & eligible & (scores >= low) & (scores <= high))
-                best = inside[np.lexsort((self.ids[inside], -scores[inside]))[:count]]
-                found[w] = best
-                if threshold < low or (len(best) == count and threshold < scores[best[-1]]):
+                best = found[w] = inside[np.lexsort((self.ids[inside], -scores[inside]))[:count]]
+                if complete or threshold < low or (len(best) == count and threshold < scores[best[-1]]):
                     open_windows.discard(w)
             depth = upto
         return found, scores
@@ -90,9 +92,9 @@ def _best(rows: DataFrame, anchors: DataFrame, dims: int, count: int, same_label
     def search(block: pa.Table, wanted: pa.Table) -> pa.Table:
         values, queries = (integer_rows(x["values"].combine_chunks(), dims) for x in (block, wanted))
         most = float(np.abs(values).max(initial=0)) * float(np.abs(queries).max(initial=0)) * dims
-        if most < 2**53:
-            # Doubles hold these scores exactly, and multiply faster.
-            values, queries = values.astype(float), queries.astype(float)
+        # Floating-point numbers hold smaller scores exactly, and multiply faster.
+        exact = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+        values, queries = values.astype(exact), queries.astype(exact)
         ids, labels = block["id"].to_numpy(), block["label"].to_numpy()
         lists = SortedLists(values, ids)
         out = []
