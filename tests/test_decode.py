@@ -223,3 +223,19 @@ def test_amounts_and_dates_are_read_strictly(spark):
     assert [r["payment_date"] for r in rows[3:8]] == [None] * 5
     assert utc(rows[8]["payment_date"]) == dt.datetime(2023, 11, 14, 22, 13, 20, 500000, tzinfo=dt.timezone.utc)
     assert utc(rows[9]["payment_date"]) == dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc)
+
+
+def test_payloads_that_are_not_one_object_decode_to_nothing(spark):
+    # Made up: each would be valid JSON inside some larger text.
+    bad = [
+        '{"payment_id":1,"amount":2},"z":2', '1,"payment":{"payment_id":7}', '{"payment_id":1}}, "b":{"c":1', '[{"payment_id":1}]',
+        '{"payment_id":1},{"payment_id":2}', '{"payment_id":1},{"_end":true}', '{"payment_id":1}],[{"_end":true}', '{"payment_id":1}]', "null", "3",
+    ]
+    read = messages(spark, bad)
+    assert all(r.payment_id is None for r in decode_messages(read).collect())
+    assert {r.status for r in quality.payload_status(read).collect()} == {"not_object"}
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    rows = _decoded_rows(spark, ['{"country":1.50,"city":2e3}', '{"country":"1.5","note":{"country":1.50}}', '{"country":7,"city":"x"}'])
+    assert [(r["country"], r["city"]) for r in rows] == [("1.50", "2e3"), ("1.5", None), ("7", "x")]

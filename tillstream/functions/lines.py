@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,17 +82,20 @@ def parse_file_date(col: Column | str) -> Column:
     return F.when(F.regexp_like(t, F.lit(DATE_PATTERN)), utc.try_cast("timestamp"))
 
 
+def field_texts(col: Column | str) -> Column:
+    """The first seven raw fields of a line as an array of strings; see :func:`split_fields`."""
+    return F.transform(F.array(split_fields(col)), lambda raw: F.array(*[raw[name] for name in _RAW]))[0]
+
+
+def typed_texts(texts: Mapping[str, Column]) -> list[Column]:
+    """Select list of the seven typed payment fields from their texts by name."""
+    kinds = {"payment_id": parse_long, "customer_id": parse_long, "amount": parse_money, "payment_date": parse_file_date}
+    return [kinds.get(f, _c)(texts[f]).alias(f) for f in PAYMENT_FIELDS]
+
+
 def typed_fields(raw: Column) -> list[Column]:
-    """Select list of the seven typed payment fields from :func:`split_fields` output."""
-    return [
-        parse_long(raw["_f0"]).alias("payment_id"),
-        parse_long(raw["_f1"]).alias("customer_id"),
-        parse_money(raw["_f2"]).alias("amount"),
-        parse_file_date(raw["_f3"]).alias("payment_date"),
-        raw["_f4"].alias("city"),
-        raw["_f5"].alias("district"),
-        raw["_f6"].alias("country"),
-    ]
+    """Select list of the seven typed payment fields from :func:`split_fields` output, bound by position."""
+    return typed_texts({f: raw[name] for f, name in zip(PAYMENT_FIELDS, _RAW, strict=True)})
 
 
 def raw_field(raw: Column, name: str) -> Column:

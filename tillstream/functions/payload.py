@@ -20,6 +20,9 @@ ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{
 HAS_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
 NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
+# Payment fields that hold free text.
+TEXT_FIELDS = frozenset({"city", "district", "country"})
+
 # JSON writer settings: ISO-8601 UTC with milliseconds and 'Z'; null fields left out.
 JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
@@ -40,6 +43,14 @@ def _amount(text: Column, amount: Column) -> Column:
     return F.when(F.coalesce(comma, F.lit(False)), None).otherwise(amount)
 
 
+def _number_text(text: Column, field: str, value: Column) -> Column:
+    """A text field as read, but with the digits of the payload where it holds a JSON number, which the reader rewrites."""
+    found = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = value.try_cast("double")
+    same = F.regexp_like(value, F.lit(r"^-?\d+\.\d+(E-?\d+)?$")) & (found.try_cast("double") == number)
+    return F.when(F.coalesce(same, F.lit(False)), found).otherwise(value)
+
+
 def _payment_date(text: Column, date: Column) -> Column:
     """ISO-8601 text, in UTC unless it says otherwise, or a JSON number of epoch seconds; else null.
 
@@ -82,20 +93,24 @@ def decode_payment(
     if exact:
         options["allowNonNumericNumbers"] = "false"
     read = T.StructType([T.StructField(f.name, T.StringType() if f.name == "payment_date" else f.dataType) for f in schema])
-    # As the one value of an outer object, the text has to be complete JSON with nothing after it.
-    outer = T.StructType([T.StructField("payment", read, True)])
-    record = F.from_json(F.concat(F.lit('{"payment":'), c, F.lit("}")), outer, options)["payment"]
+    # Only one complete value leaves the array with two elements, the last of them the closing mark.
+    outer = T.ArrayType(T.StructType([*read, T.StructField("_end", T.BooleanType())]))
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit(',{"_end":true}]')), outer, options)
 
-    def checked(r: Column) -> Column:
+    def checked(both: Column) -> Column:
+        r = both[0]
         values = {f: r[f] for f in fields}
+        for f in TEXT_FIELDS.intersection(fields):
+            values[f] = _number_text(c, f, r[f])
         if exact and "amount" in values:
             values["amount"] = _amount(c, r["amount"])
         if "payment_date" in values:
             values["payment_date"] = _payment_date(c, r["payment_date"])
-        return F.when(r.isNotNull(), F.struct(*[v.alias(f) for f, v in values.items()]))
+        whole = (F.size(both) == 2) & r.isNotNull() & F.get(both, F.lit(1))["_end"]
+        return F.when(whole, F.struct(*[v.alias(f) for f, v in values.items()]))
 
-    # The lambda's argument is the record parsed once, however many of its fields are checked.
-    return F.transform(F.array(record), checked)[0]
+    # The lambda's argument is the array parsed once, however many of its fields are checked.
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def is_blank(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payload import as_text, decode_payment, is_blank
+from tillstream.functions.payload import JSON_READ_OPTIONS, as_text, decode_payment, is_blank
 from tillstream.schemas import PAYMENT_FIELDS
 
 
@@ -102,6 +102,32 @@ def read_quarantine(spark, path: str) -> DataFrame:
     return table.select("partition", "offset", "payload", "reason")
 
 
+# JSON types of a value, by the start of the type that Spark reads it as; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Which top-level fields the payloads hold, with which JSON types, in how many messages and since when.
+
+    Names come from the payloads themselves, so misspelt and new fields show; ``known`` marks those that the
+    decoder reads. Payloads that are not one complete JSON object are left out. A name that an object repeats
+    counts once, with its last value.
+    """
+    closed = F.concat(F.lit("["), as_text("value"), F.lit(',{"_end":true}]'))
+    read = messages.select("timestamp", F.from_json(closed, "array<map<string,variant>>", JSON_READ_OPTIONS).alias("read"))
+    # An object is followed by the closing mark alone; anything else was not one complete object.
+    whole = "if(size(read) = 2 and map_keys(read[1]) = array('_end'), map_entries(read[0]), null)"
+    entries = read.select("timestamp", F.expr(whole).alias("entries"))
+    last = "filter(entries, (e, i) -> not exists(slice(entries, i + 2, size(entries)), later -> later.key = e.key))"
+    each = entries.select("timestamp", F.explode(F.expr(last)).alias("e"))
+    kind = F.regexp_extract(F.coalesce(F.schema_of_variant("e.value"), F.lit("VOID")), "^[A-Z]+", 0)
+    named = each.select("timestamp", F.col("e.key").alias("field"), kind.alias("kind"))
+    named_type = F.coalesce(F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])[F.col("kind")], F.lit("number"))
+    return named.groupBy("field", named_type.alias("type")).agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    ).select("field", "type", F.col("field").isin(*PAYMENT_FIELDS).alias("known"), "messages", "first_seen", "last_seen")
+
+
 # Text forms of payment_date, tested in this order; the first match names the form.
 DATE_FORMS = (
     ("epoch_seconds", r"^-?\d+$"),

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.operators import dedupe, publish, quality, totals
+from tillstream.operators import activity, dedupe, ledger, publish, quality, totals
 from tillstream.operators.decode import decode_messages, payload_text as _payload_text
 from tillstream.schemas import PAYMENT_FIELDS
 from tillstream.session import run_folder
-from tillstream.sources.tables import read_messages
+from tillstream.sources.tables import read_file_lines, read_messages
 
 
 def _decoded(
@@ -187,3 +187,37 @@ def publish_delay(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("messages") > 0)
     )
+
+
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Field names and JSON types that the payloads really hold, to find misspelt, new or retyped fields."""
+    return quality.payload_fields(read_messages(spark, root))
+
+
+def quiet_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of more than ten minutes in which a country sent nothing, the current one included."""
+    messages = read_messages(spark, root)
+    latest = messages.agg(F.max("timestamp")).first()[0]
+    return activity.quiet_periods(decode_messages(messages, fields=("country",), keep=("timestamp",)), latest)
+
+
+def double_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that charge a customer the same amount again within an hour, under another id."""
+    decoded = _decoded(spark, root, fields=("payment_id", "customer_id", "amount"))
+    return activity.double_charges(dedupe.first_arrivals(decoded, ["customer_id", "amount", "timestamp", "partition", "offset"]))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first payment, the customers who pay again in each later week."""
+    decoded = _decoded(spark, root, fields=("payment_id", "customer_id", "amount"))
+    return activity.customer_retention(dedupe.first_arrivals(decoded, ["customer_id", "amount", "timestamp"]))
+
+
+def payments_ledger(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The payments of the topic and of the landed files in one table, each once; rejected records are kept aside.
+
+    Written under ``output`` (a fresh folder under the shared checkpoint folder when not given).
+    """
+    path = output or run_folder(spark, "payments_ledger")
+    ledger.write_ledger(read_messages(spark, root), read_file_lines(spark, root), path)
+    return spark.read.parquet(f"{path}/ledger")

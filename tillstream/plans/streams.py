@@ -12,7 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.payload import as_text
+from tillstream.operators.decode import decode_messages
 from tillstream.plans.files import read_published
 from tillstream.session import run_folder
 from tillstream.sources.files import stream_payment_files
@@ -21,6 +24,7 @@ from tillstream.streaming import jobs
 from tillstream.streaming.sinks import latest_snapshot, read_batches
 
 AVAILABLE_NOW = {"availableNow": True}
+CLEAN_TOPIC, REJECTED_TOPIC = "pay.events.clean", "pay.events.rejected"
 WINDOW_COLUMNS = ("country", "window_start", "window_end", "sales", "orders")
 
 
@@ -111,6 +115,23 @@ def stream_dedupe_payments(spark: SparkSession, root: str, work: str | None = No
     return spark.read.parquet(f"{w}/out")
 
 
+def stream_clean_topic(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The clean topic: each valid payment once, keyed by its id; rejected messages go to a topic of their own."""
+    w = _work(spark, "stream_clean_topic", work)
+    jobs.run_until_done(jobs.clean_topic(
+        stream_messages(spark, root), f"{w}/checkpoint", CLEAN_TOPIC, REJECTED_TOPIC, f"{w}/topics", AVAILABLE_NOW,
+        name=_name("clean_topic"),
+    ))
+    published = read_routed(spark, f"{w}/topics", CLEAN_TOPIC)
+    return decode_messages(published.withColumn("message_key", as_text("key")), keep=("message_key",))
+
+
+def read_routed(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """The messages (key, value, timestamp) of one topic that the clean-topic job wrote as files."""
+    schema = "key binary, value binary, timestamp timestamp, topic string"
+    return spark.read.schema(schema).parquet(path).where(F.col("topic") == topic).drop("topic")
+
+
 def stream_closed_windows_to_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The folder of files the append-mode windowed summary wrote, read back."""
     w = _work(spark, "stream_closed_windows_to_files", work)

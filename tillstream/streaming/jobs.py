@@ -64,6 +64,7 @@ def start_query(
     fmt: str | None = None,
     path: str | None = None,
     options: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
     """Start a named query with a checkpoint, to a ``foreachBatch`` function or a sink format."""
     writer = (
@@ -77,6 +78,8 @@ def start_query(
     if batch_fn is not None:
         return writer.foreachBatch(batch_fn).start()
     writer = writer.format(fmt or "parquet")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     return writer.start(path) if path else writer.start()
 
 
@@ -166,6 +169,26 @@ def dedupe_payments(
     return start_query(unique, name, checkpoint, "append", trigger, fmt="parquet", path=output)
 
 
+def clean_topic(
+    messages: DataFrame, checkpoint: str, clean: str, rejected: str, output: str | None = None, trigger=None,
+    name: str = "clean_topic", kafka: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Republish each valid payment once to topic ``clean``, and each rejected message to topic ``rejected``.
+
+    One query reads the stream once and writes both topics, as each row names its own. The state holds every
+    payment id published and the position of every rejected message, so a late redelivery or a restart
+    publishes nothing twice. With ``kafka`` options (servers) messages go there; Kafka may get those of an
+    interrupted micro-batch again. Else they go exactly once to Parquet files under ``output``/topic=<name>.
+    """
+    sorted_out = publish.routed(messages, clean, rejected)
+    place = F.when(F.col("payment_id").isNull(), F.struct("partition", "offset")).alias("place")
+    once = sorted_out.select("topic", "key", "value", "payment_id", place).dropDuplicates(["payment_id", "place"])
+    if kafka:
+        return start_query(once.select("topic", "key", "value"), name, checkpoint, "append", trigger, fmt="kafka", options=kafka)
+    stamped = once.select("topic", "key", "value", F.current_timestamp().alias("timestamp"))
+    return start_query(stamped, name, checkpoint, "append", trigger, path=output, partition_by="topic")
+
+
 def publish_landed_files(
     lines: DataFrame, checkpoint: str, output: str | None = None, trigger=None, name: str = "publish_landed_files",
     kafka: Mapping[str, str] | None = None,
