@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
 from tillstream.llm.components import connected
-from tillstream.llm.tables import Workspace, map_batches
+from tillstream.llm.tables import Workspace, give_back, map_batches
 from tillstream.sources.tables import read_table
 
 # Most n-grams that the sets of one search task hold.
@@ -234,7 +234,7 @@ def _search_blocks(placed: DataFrame, docs: DataFrame, key: str, text: str, size
             yield pa.RecordBatch.from_pydict({"block": blocks, "set_id": ids, "root": roots})
 
     dealt = sets.repartition("block").sortWithinPartitions("block", "rank", "set_id")
-    return dealt.mapInArrow(search, "block long, set_id long, root long")
+    return dealt.mapInArrow(lambda batches: give_back(search(batches)), "block long, set_id long, root long")
 
 
 def _clusters(texts: DataFrame, size: int, percent: int, space: Workspace, name: str, common: np.ndarray | None = None) -> DataFrame:
@@ -258,7 +258,7 @@ def _clusters(texts: DataFrame, size: int, percent: int, space: Workspace, name:
     return found.select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
 
-def _common_ngrams(texts: DataFrame, size: int) -> np.ndarray:
+def _common_ngrams(texts: DataFrame, size: int, space: Workspace) -> np.ndarray:
     """A flag per counter: whether its n-grams occur in clearly more sets of column ``text`` than the average."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,10 +271,11 @@ def _common_ngrams(texts: DataFrame, size: int) -> np.ndarray:
             some = used[at : at + 100_000]
             yield pa.RecordBatch.from_pydict({"counter": some, "n": total[some]})
 
-    counts = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    limit = F.expr(f"3 + 2 * sum(n) over () / {1 << COUNT_BITS}")
+    counted = texts.select("text").mapInArrow(lambda batches: give_back(count(batches)), "counter long, n long")
+    counts = space.save(counted.groupBy("counter").agg(F.sum("n").alias("n")), "ngram-counts")
+    most = 3 + 2 * (counts.agg(F.sum("n")).first()[0] or 0) / (1 << COUNT_BITS)
     flags = np.zeros(1 << COUNT_BITS, bool)
-    flags[counts.withColumn("most", limit).where("n > most").select("counter").toArrow()["counter"].to_numpy()] = True
+    flags[counts.where(F.col("n") > most).select("counter").toArrow()["counter"].to_numpy()] = True
     return flags
 
 
@@ -338,7 +339,7 @@ def similar_groups(
     if large.head(1):
         # Passages that many documents quote hold large clusters together; parts chosen without them fall apart.
         quoting = texts.join(space.hint(large.select("doc"), "large"), "doc")
-        again = _clusters(quoting, size, percent, space, "clusters-again", _common_ngrams(quoting, size))
+        again = _clusters(quoting, size, percent, space, "clusters-again", _common_ngrams(quoting, size, space))
         members = space.save(
             members.where("pieces = 1").unionByName(_cut(large.join(again, "set_id"), task_ngrams)), "members-again"
         )

@@ -90,7 +90,7 @@ def _train_machine(x: np.ndarray, y: np.ndarray, rounds: int = 60, strength: flo
 def _frequencies(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the root of each bucket's share of its n-grams."""
     for part in tb.slices(texts):
-        buckets = [tb.gram_buckets(part.data, n, BITS) for n in GRAMS]
+        buckets = [tb.gram_buckets(part, n, BITS) for n in GRAMS]
         for start, end in itertools.pairwise(part.offsets.tolist()):
             seen = np.concatenate([x[start:end] for x in buckets]) if end > start else np.zeros(0, np.int64)
             yield np.sqrt(np.bincount(seen, minlength=1 << BITS) / max(len(seen), 1)).astype(np.float32)
@@ -142,7 +142,7 @@ def predict_texts(model: LanguageModel | None, texts: pa.Array, letters: np.ndar
     tables = np.ascontiguousarray(model.weights.T)
     for part in tb.slices(texts):
         length = np.diff(part.offsets)
-        buckets = [tb.gram_buckets(part.data, n, BITS) for n in GRAMS]
+        buckets = [tb.gram_buckets(part, n, BITS) for n in GRAMS]
         margins = np.zeros((part.rows, len(tables)))
         for row in np.flatnonzero(length).tolist():
             seen = np.concatenate([x[part.offsets[row] : part.offsets[row + 1]] for x in buckets])

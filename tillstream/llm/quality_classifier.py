@@ -39,9 +39,12 @@ def _features(part: tb.Slice) -> tuple[np.ndarray, tb.Words, np.ndarray]:
     words = tb.find_words(part)
     hashes = tb.span_hashes(part, words.starts, words.ends)
     # A pair is hashed by the difference of its words, so a word said twice has one vector whatever the word.
-    pairs = tb.mix(np.diff(hashes, append=np.uint64(0)) + np.uint64(1))
+    following = np.append(hashes[1:], np.zeros(min(len(hashes), 1), np.uint64))
+    last = words.bounds[1:][np.diff(words.bounds) > 0] - 1
+    following[last] = 0
+    pairs = tb.mix(following - hashes + np.uint64(1))
     named = np.stack([hashes, pairs]) >> np.uint64(64 - BITS)
-    return np.stack([tb.gram_buckets(part.data, n, BITS) for n in GRAMS]), words, named.astype(np.int64)
+    return np.stack([tb.gram_buckets(part, n, BITS) for n in GRAMS]), words, named.astype(np.int64)
 
 
 def averages(texts: pa.Array) -> np.ndarray:

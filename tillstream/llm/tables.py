@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,6 +23,18 @@ CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = 4 << 20
 
 
+def give_back(rows: Iterator) -> Iterator:
+    """Pass rows on, and return freed memory to the system after the last.
+
+    Python workers live on from task to task, and would otherwise keep the most memory that any task has used.
+    """
+    try:
+        yield from rows
+    finally:
+        with contextlib.suppress(OSError, AttributeError):
+            ctypes.CDLL(None).malloc_trim(0)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have the session cut Arrow batches by bytes, so that long documents do not make them large."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
@@ -80,9 +94,7 @@ def map_batches(
     """Run ``work`` on Arrow batches of the chosen columns; it yields columns of the new schema by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for out in work(batch):
-                yield pa.RecordBatch.from_pydict(out)
+        return give_back(pa.RecordBatch.from_pydict(out) for batch in batches for out in work(batch))
 
     bound_batches(df.sparkSession)
     return df.select(*columns).mapInArrow(run, schema)

@@ -174,12 +174,19 @@ def distinct(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[new], rows[new]
 
 
-def gram_buckets(data: np.ndarray, size: int, bits: int) -> np.ndarray:
-    """The bucket of the ``size`` bytes (at most 8) that start at each position, A-Z as a-z; the last ones wrap into zeros."""
+def gram_buckets(part: Slice, size: int, bits: int) -> np.ndarray:
+    """The bucket of the ``size`` bytes (at most 8) that start at each position, A-Z as a-z; zeros follow the end of a row."""
+    data = part.data
     low = data.copy()
     low[(data >= 65) & (data <= 90)] += 32
     padded = np.concatenate([low, np.zeros(size, np.uint8)]).astype(np.uint64)
     code = np.zeros(len(data), np.uint64)
     for step in range(size):
-        code = (code << np.uint64(8)) | padded[step : step + len(data)]
+        following = padded[step : step + len(data)]
+        if step:
+            # The last bytes of a row do not see the next row.
+            ends = (part.offsets[1:, None] - np.arange(1, step + 1)).ravel()
+            following = following.copy()
+            following[ends[ends >= 0]] = 0
+        code = (code << np.uint64(8)) | following
     return ((code + np.uint64(size)) * np.uint64(_BASE) >> np.uint64(64 - bits)).astype(np.int64)

@@ -116,9 +116,10 @@ class WordEncoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         stem = word.rstrip(".,;:!?*#$%&")
-        if stem.isalpha() and is_normalized("NFC", stem):
-            # Letters are folded one by one, without regard to their neighbours.
-            found = self._letters(stem.lower() if stem.isascii() else "".join(map(str.lower, stem)))
+        # Letters are folded one by one, without regard to their neighbours. Some leave a mark that joins what follows.
+        lower = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
+        if stem.isalpha() and lower.isalpha() and is_normalized("NFC", stem):
+            found = self._letters(lower)
             if len(stem) < len(word):
                 found += self[word[len(stem) :]]
         else:

@@ -64,7 +64,7 @@ def _buckets(hosts: pa.Array, paths: pa.Array) -> Iterator[tuple[int, np.ndarray
     """First row, offsets and n-gram buckets of host and path together."""
     joined = pc.binary_join_element_wise("^", hosts, paths, "$", "")
     for part in tb.slices(joined):
-        yield part.first, part.offsets, np.stack([tb.gram_buckets(part.data, n, BITS) for n in GRAMS])
+        yield part.first, part.offsets, np.stack([tb.gram_buckets(part, n, BITS) for n in GRAMS])
 
 
 def train(labelled: Sequence[tuple[str, str, int]], rounds: int = 600, rate: float = 8.0, strength: float = 1e-4) -> tuple[np.ndarray, float]:
