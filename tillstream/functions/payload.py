@@ -48,7 +48,8 @@ def _number_text(text: Column, field: str, value: Column) -> Column:
     found = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     number = value.try_cast("double")
     same = F.regexp_like(value, F.lit(r"^-?\d+\.\d+(E-?\d+)?$")) & (found.try_cast("double") == number)
-    return F.when(F.coalesce(same, F.lit(False)), found).otherwise(value)
+    quoted = F.regexp_like(text, F.lit(rf'"{field}"\s*:\s*"'))
+    return F.when(F.coalesce(same & ~quoted, F.lit(False)), found).otherwise(value)
 
 
 def _payment_date(text: Column, date: Column) -> Column:
