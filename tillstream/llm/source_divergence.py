@@ -39,7 +39,11 @@ GATHERED, HELD = 1 << 17, 1 << 21
 # Stands between language and term; no term contains it.
 MARK = "\x01"
 
-SHARE = "1 + cast(1000000000 as decimal(10,0)) * ({n} + 2) div (total + 2 * kept)"
+# A count's share in billionths, divided in two steps so that no product leaves 64 bits.
+SHARE = (
+    "1 + 10000 * ((100000 * ({n} + 2)) div (total + 2 * kept))"
+    " + (10000 * ((100000 * ({n} + 2)) % (total + 2 * kept))) div (total + 2 * kept)"
+)
 GAP = "(({p}) - ({q})) * (({p}) - ({q})) div (({p}) + ({q}))"
 
 
@@ -182,7 +186,50 @@ def term_counts(docs: DataFrame, min_docs: int, space: Workspace, most_terms: in
     return reduce(DataFrame.union, counts), reduce(DataFrame.union, names)
 
 
-def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
+def _common(shares: DataFrame) -> DataFrame:
+    """(lang, source_a, source_b, common): over the terms that both sources hold, how far their true gap is from what
+    one gets by taking the term from one source at a time; ``source_a`` is the smaller name.
+    """
+
+    def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // (p + q)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: dict[tuple, int] = {}
+        sums = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for batch in batches:
+            bounds = batch["held"].offsets.to_numpy()
+            held = batch["held"].flatten()
+            langs = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            keys = zip(batch["lang"].take(pa.array(langs)).to_pylist(), held.field("source").to_pylist(), strict=True)
+            group = np.array([names.setdefault(key, len(names)) for key in keys], np.int64)
+            p, zero = held.field("p").to_numpy(), held.field("zero").to_numpy()
+            ends = (bounds[1:] - bounds[0])[langs]
+            at, step = np.arange(len(p)), 1
+            while len(at := at[at + step < ends[at]]):
+                other = at + step
+                value = gap(p[at], p[other]) - gap(p[at], zero[other]) - gap(zero[at], p[other]) + gap(zero[at], zero[other])
+                sums.append((group[at] << 32 | group[other], value))
+                step += 1
+                if _due(sums):
+                    sums = [_summed(sums)]
+        keys, values = _summed(sums)
+        every = list(names)
+        for at in range(0, len(keys), 10_000):
+            pairs = [(every[k >> 32], every[k & 0xFFFFFFFF][1]) for k in keys[at : at + 10_000].tolist()]
+            yield pa.RecordBatch.from_pydict({
+                "lang": [a[0] for a, _ in pairs], "source_a": [a[1] for a, _ in pairs], "source_b": [b for _, b in pairs],
+                "common": values[at : at + 10_000],
+            })
+
+    terms = shares.groupBy("lang", "at").agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("held"))
+    compared = terms.select("lang", "held").mapInArrow(
+        lambda batches: give_back(compare(batches)), "lang string, source_a string, source_b string, common long"
+    )
+    return compared.groupBy("lang", "source_a", "source_b").agg(F.sum("common").alias("common"))
+
+
+def _pairs(groups: DataFrame, shares: DataFrame, space: Workspace) -> DataFrame:
     """(lang, source, item, value): the gap between every two sources of a language, summed over all kept terms."""
     zero = groups.select("lang", "source", "zero", "kept", "held")
     left, right = (zero.select("lang", *[F.col(c).alias(f"{c}_{side}") for c in ("source", "zero", "held")], *extra)
@@ -194,18 +241,14 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     alone = steps.join(right, "lang").where("source != source_b").groupBy("lang", "source", "source_b").agg(
         F.expr(f"sum(terms * ({GAP.format(p='p', q='zero_b')}))").alias("alone")
     )
-    # Terms that both hold: their true gap, less what the other parts count for them.
-    a, b = (shares.select("lang", "at", *[F.col(c).alias(f"{c}_{side}") for c in ("source", "p", "zero")]) for side in "ab")
-    gaps = [GAP.format(p=p, q=q) for p, q in (("p_a", "p_b"), ("p_a", "zero_b"), ("zero_a", "p_b"), ("zero_a", "zero_b"))]
-    common = a.join(b, ["lang", "at"]).where("source_a < source_b").groupBy("lang", "source_a", "source_b").agg(
-        F.expr(f"sum({gaps[0]} - {gaps[1]} - {gaps[2]} + {gaps[3]})").alias("common")
-    )
+    alone = space.save(alone, "alone")
+    none = GAP.format(p="zero_a", q="zero_b")
     value = (
-        f"coalesce(common, 0) + coalesce(alone_a, 0) + coalesce(alone_b, 0) + if(kept = 0, 0, (kept - held_a - held_b) * ({gaps[3]}))"
+        f"coalesce(common, 0) + coalesce(alone_a, 0) + coalesce(alone_b, 0) + if(kept = 0, 0, (kept - held_a - held_b) * ({none}))"
     )
     half = (
         both.where("source_a < source_b")
-        .join(common, ["lang", "source_a", "source_b"], "left")
+        .join(_common(shares), ["lang", "source_a", "source_b"], "left")
         .join(alone.toDF("lang", "source_a", "source_b", "alone_a"), ["lang", "source_a", "source_b"], "left")
         .join(alone.toDF("lang", "source_b", "source_a", "alone_b"), ["lang", "source_a", "source_b"], "left")
         .select("lang", "source_a", "source_b", F.expr(value).cast("long").alias("value"))
@@ -255,7 +298,7 @@ def source_divergence(
         "lang", "source", F.col("term").alias("item"), F.expr(GAP.format(p="p", q="q")).alias("value")
     )
     order = "int(row_number() over (partition by lang, source order by value desc, item))"
-    pairs = _pairs(groups, shares).withColumn("rank", F.expr(order))
+    pairs = _pairs(groups, shares, space).withColumn("rank", F.expr(order))
     tops = own.withColumn("rank", F.expr(order)).where(F.col("rank") <= top)
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return pairs.withColumn("part", F.lit("pair")).select(columns).union(tops.withColumn("part", F.lit("term")).select(columns))
