@@ -6,7 +6,7 @@ import json
 
 from helpers import T0, lines, messages
 from tillstream.functions.payload import as_text
-from tillstream.operators import ledger
+from tillstream.operators import ledger, quality
 from tillstream.operators.decode import decode_messages
 from tillstream.plans import payments, streams
 from tillstream.schemas import ENVELOPE, FILE_HEADER
@@ -64,3 +64,17 @@ def test_clean_topic_holds_every_valid_payment(spark, odd):
     want = {r.payment_id for r in valid.select("payment_id").distinct().collect()}
     got = [r.payment_id for r in streams.stream_clean_topic(spark, odd).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_rescue_moves_lenient_payments_once(spark, scratch):
+    # Made up: misspelt names, an object in an array, and payloads that stay in quarantine.
+    texts = [
+        payment(1), '{"Payment_ID":2,"AMOUNT":"2.5","amount":null,"Country":"B"}', f"[{payment(3)}]", f"[{payment(4)},{payment(5)}]",
+        '{"payment_id":6,"Amount":7,"AMOUNT":"x","aMOUNT":8,"country":"C"}', f"[[{payment(7)}]]", f"[{payment(8)}] x", None, "{}", f"[{payment(9)}],[1]",
+    ]
+    quality.write_validated(messages(spark, texts), f"{scratch}/split")
+    for _ in range(2):
+        rescued = quality.rescue_quarantined(spark, f"{scratch}/split").collect()
+        assert sorted((r.offset, r.payment_id, str(r.amount), r.country) for r in rescued) == [(1, 2, "2.50", "B"), (2, 3, "1.50", "A"), (4, 6, "7.00", "C")]
+        assert sorted(r.payment_id for r in quality.read_valid(spark, f"{scratch}/split").collect()) == [1, 2, 3, 6]
+        assert sorted(r.offset for r in quality.read_quarantine(spark, f"{scratch}/split").collect()) == [3, 5, 6, 7, 8, 9]

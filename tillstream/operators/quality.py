@@ -97,9 +97,56 @@ def read_valid(spark, path: str) -> DataFrame:
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The quarantine table written by :func:`write_validated`: position, payload text and reason."""
-    table = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
-    return table.select("partition", "offset", "payload", "reason")
+    """The quarantine table written by :func:`write_validated`: position, payload text and reason.
+
+    Messages that :func:`rescue_quarantined` has moved to the valid table are no longer in it.
+    """
+    return _quarantined(spark, path).select("partition", "offset", "payload", "reason")
+
+
+def _quarantined(spark, path: str) -> DataFrame:
+    table = spark.read.parquet(path)
+    rescued = table.where("outcome = 'valid' and reason is not null").select("partition", "offset")
+    return table.where(F.col("outcome") == "quarantine").join(rescued, ["partition", "offset"], "left_anti")
+
+
+def decode_leniently(payloads: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Payload texts (column ``payload``) decoded like payments, but also from an array around one object, and
+    with field names in any ASCII letter case.
+
+    The exact name counts if its value decodes; else the first by code point of the other names whose value does.
+    Returns ``keep``, which identifies a row, and the payment fields, for payloads with any such field.
+    """
+    text = F.trim("payload")
+    inner = F.when(text.startswith("["), F.regexp_replace(text, r"^\[([\s\S]*)\]$", "$1")).otherwise(text)
+    closed = F.concat(F.lit("["), inner, F.lit(',{"_end":true}]'))
+    read = payloads.select(*keep, F.from_json(closed, "array<map<string,variant>>", JSON_READ_OPTIONS).alias("read"))
+    whole = "if(size(read) = 2 and map_keys(read[1]) = array('_end'), map_entries(read[0]), null)"
+    entries = read.select(*keep, F.posexplode(F.expr(whole)).alias("at", "e")).select(*keep, "at", "e.key", "e.value")
+    # Each value is put under its proper name and read by the same rules as a whole payload.
+    name = F.translate("key", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    alone = F.concat(F.lit('{"'), F.col("name"), F.lit('":'), F.to_json("value"), F.lit("}"))
+    named = entries.withColumn("name", name).where(F.col("name").isin(*PAYMENT_FIELDS))
+    decoded = named.select(*keep, "at", "key", (F.col("key") != F.col("name")).alias("other"), decode_payment(alone).alias("r"))
+    # Of a name that is repeated the last value counts.
+    order = F.struct("other", "key", -F.col("at"))
+    best = [F.expr(f"min_by(r.{f}, o) filter (where r.{f} is not null)").alias(f) for f in PAYMENT_FIELDS]
+    return decoded.withColumn("o", order).groupBy(*keep).agg(*best)
+
+
+def rescue_quarantined(spark, path: str) -> DataFrame:
+    """Move quarantined messages that :func:`decode_leniently` makes valid payments to the valid table under ``path``.
+
+    One append moves them: what the valid table holds is no longer in quarantine, so a rerun moves nothing twice.
+    Rescued rows keep the reason of their rejection. Returns all rows rescued so far.
+    """
+    waiting = _quarantined(spark, path)
+    read = decode_leniently(waiting).where("payment_id is not null and amount is not null and country is not null")
+    rescued = waiting.select("partition", "offset", "timestamp", "payload", "reason").join(read, ["partition", "offset"])
+    columns = ["partition", "offset", "timestamp", *PAYMENT_FIELDS, "payload", "reason"]
+    rescued.select(*columns, F.lit("valid").alias("outcome")).write.mode("append").partitionBy("outcome").parquet(path)
+    table = spark.read.parquet(path).where("outcome = 'valid' and reason is not null")
+    return table.select("partition", "offset", *PAYMENT_FIELDS)
 
 
 # JSON types of a value, by the start of the type that Spark reads it as; all others are numbers.

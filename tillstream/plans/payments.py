@@ -73,6 +73,17 @@ def quarantine_payloads(spark: SparkSession, root: str, output: str | None = Non
     return quality.read_quarantine(spark, path)
 
 
+def rescue_quarantined(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Payments rescued from the quarantine by a more lenient reading, and moved to the valid table under ``output``.
+
+    Without an ``output`` that holds both tables, the messages are split into a fresh folder first.
+    """
+    path = output or run_folder(spark, "rescue_quarantined")
+    if output is None:
+        quality.write_validated(read_messages(spark, root), path)
+    return quality.rescue_quarantined(spark, path)
+
+
 def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Exact sales and order count per country as decoded, null country included."""
     return totals.totals_by(_decoded(spark, root, fields=("amount", "country"), keep=()), "country")
