@@ -15,6 +15,7 @@ from tillstream.operators import offsets as offset_ops
 from tillstream.operators.windows import late_rows
 from tillstream.plans import offsets
 from tillstream.schemas import OFFSET_COMMITS
+from tillstream.sources.tables import read_messages, read_offset_commits
 
 
 def _duck(root: str):
@@ -70,14 +71,20 @@ def test_resume_reads_only_new_messages(spark, scratch):
     commits = spark.createDataFrame(
         [("g", "t", 0, 105, base, None), ("g", "t", 0, 108, base - dt.timedelta(hours=1), None)], OFFSET_COMMITS
     )
-    result, new = offsets.resume_totals(msgs, commits, "g")
+    result, new = offsets.resume_totals(msgs, commits, "g", f"{scratch}/first")
     row = result.collect()[0]
     assert (row.country, int(row.sales), row.orders) == ("A", 5 + 6 + 7 + 8 + 9, 5)
     assert [(r.partition, r.next_offset) for r in new.collect()] == [(0, 110)]
-    again, newer = offsets.resume_totals(msgs, commits.unionByName(new), "g")
+    again, newer = offsets.resume_totals(msgs, commits.unionByName(new), "g", f"{scratch}/again")
     assert again.count() == 0 and newer.count() == 0
 
 
+def test_start_offsets_reach_the_scan(spark, medium):
+    read = offset_ops.unread_messages(read_messages(spark, medium), read_offset_commits(spark, medium), "sales-summary-batch")
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(" in plan[plan.index("PushedFilters") :]
+
+
 def test_uncommitted_partition_starts_at_earliest(spark):
     msgs = messages(spark, ["{}"] * 3, first_offset=40)
     empty = spark.createDataFrame([], OFFSET_COMMITS)

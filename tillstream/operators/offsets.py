@@ -90,27 +90,41 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(commits: DataFrame, group: str) -> DataFrame:
-    """Per partition, the offset one consumer group resumes from (partitions it never committed are absent)."""
-    return latest_commits(commits.where(F.col("group_id") == group)).select(
-        F.col("partition").alias("_p"), F.col("next_offset").alias("_start")
-    )
+def start_positions(commits: DataFrame, group: str) -> dict[int, int]:
+    """The offset at which one consumer group resumes each partition that it has committed; one entry per partition."""
+    rows = latest_commits(commits.where(F.col("group_id") == group)).select("partition", "next_offset").collect()
+    return {r.partition: r.next_offset for r in rows}
+
+
+def from_positions(messages: DataFrame, starts: dict[int, int]) -> DataFrame:
+    """Messages at or after the start of their partition; partitions without a start are read whole.
+
+    The starts are literals in a filter on partition and offset, which files can skip row groups by.
+    """
+    unread = ~F.col("partition").isin(*starts)
+    for partition, offset in sorted(starts.items()):
+        unread = unread | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+    return messages.where(unread)
 
 
 def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Messages at or after the group's latest committed offsets; uncommitted partitions from the start."""
-    starts = start_positions(commits, group)
-    joined = join_small(messages, starts, messages["partition"] == starts["_p"], "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_p", "_start")
+    return from_positions(messages, start_positions(commits, group))
+
 
+def read_progress(decoded: DataFrame) -> DataFrame:
+    """Sales, orders and last offset per log partition and country, from which both totals and commits follow.
 
-def next_commits(read: DataFrame, group: str, topic: str | None = None) -> DataFrame:
+    ``decoded`` has topic, partition, offset, country and amount.
+    """
+    return decoded.groupBy("topic", "partition", "country").agg(
+        F.sum("amount").alias("sales"), F.count("amount").alias("orders"), F.max("offset").alias("last_offset")
+    )
+
+
+def next_commits(progress: DataFrame, group: str) -> DataFrame:
     """One new commit per partition read: next offset = last offset read + 1, stamped with the run time."""
-    topic_col = F.lit(topic) if topic is not None else F.max("topic")
-    return read.groupBy("partition").agg(
-        topic_col.alias("topic"),
-        (F.max("offset") + 1).alias("next_offset"),
-    ).select(
+    return progress.groupBy("topic", "partition").agg((F.max("last_offset") + 1).alias("next_offset")).select(
         F.lit(group).alias("group_id"),
         "topic",
         "partition",

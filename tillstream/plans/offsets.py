@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.operators import offsets, totals
+from tillstream.operators import offsets
 from tillstream.operators.decode import decode_messages
 from tillstream.operators.windows import late_rows, late_share
 from tillstream.schemas import OFFSET_COMMITS
@@ -29,15 +30,20 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return offsets.consumer_lag(read_messages(spark, root, spread_out=False), read_offset_commits(spark, root))
 
 
-def resume_totals(messages: DataFrame, commits: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+def resume_totals(messages: DataFrame, commits: DataFrame, group: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Country totals of the messages a group has not read yet, and the commits that record the read.
 
-    Both come from the same filtered read: totals decode only amount and
-    country, the commits aggregate only partition and offset.
+    The messages are read once, into a small table under ``output`` from which both are taken. So every
+    message that is committed is also in the totals, even if more arrive during the run.
     """
     unread = offsets.unread_messages(messages, commits, group)
-    decoded = decode_messages(unread, fields=("amount", "country"), keep=())
-    return totals.totals_by(decoded, "country"), offsets.next_commits(unread, group)
+    decoded = decode_messages(unread, fields=("amount", "country"), keep=("topic", "partition", "offset"))
+    offsets.read_progress(decoded).write.mode("errorifexists").parquet(output)
+    progress = messages.sparkSession.read.parquet(output)
+    by_country = progress.groupBy("country").agg(
+        F.sum("sales").cast("decimal(28,2)").alias("sales"), F.sum("orders").alias("orders")
+    )
+    return by_country, offsets.next_commits(progress, group)
 
 
 def resume_from_commits(
@@ -47,19 +53,18 @@ def resume_from_commits(
     """Total the messages after ``group``'s latest commits, then append the new commits to ``commit_log``.
 
     Commits already in ``commit_log`` count like those of the commit table, so
-    a rerun with no new messages reads nothing. The totals are written under
-    ``output`` before the commits are recorded, so a failed run commits nothing.
-    Returns the totals of this run.
+    a rerun with the same log and no new messages reads nothing. By default the log
+    belongs to this run. The totals are written under ``output`` before the commits
+    are recorded, so a failed run commits nothing. Returns the totals of this run.
     """
     out = output or run_folder(spark, "resume_from_commits")
     log_path = commit_log or f"{out}/commits"
     commits = read_offset_commits(spark, root)
     if path_exists(spark, log_path):
         commits = commits.unionByName(spark.read.schema(OFFSET_COMMITS).parquet(log_path))
-    result, new_commits = resume_totals(read_messages(spark, root), commits, group)
-    result.write.mode("errorifexists").parquet(f"{out}/totals")
+    result, new_commits = resume_totals(read_messages(spark, root), commits, group, f"{out}/totals")
     new_commits.write.mode("append").parquet(log_path)
-    return spark.read.parquet(f"{out}/totals")
+    return result
 
 
 def commit_lag_history(spark: SparkSession, root: str) -> DataFrame:
