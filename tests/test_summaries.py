@@ -121,3 +121,18 @@ def test_summary_changes_follow_each_country(spark, odd):
         assert (r.previous_sales, r.previous_orders) == expected[(r.partition, r.offset)]
         if r.sales is not None and r.previous_sales is not None:
             assert r.sales_change == r.sales - r.previous_sales
+
+
+def test_console_summary_reads_its_topic_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    topic = messages(spark, ['{"amount":2,"country":"A"}', '{"amount":12,"country":"B"}', "junk"])
+    rows = summaries.summarize_to_console(topic.mapInArrow(counted, topic.schema), rows=2)
+    assert [tuple(r) for r in rows.collect()] == [("B", "12.00", "1"), ("A", "2.00", "1")]
+    assert rows.count() == 2
+    assert seen.value == 3

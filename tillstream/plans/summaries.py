@@ -26,20 +26,38 @@ CONSOLE_ROWS = 25
 
 
 def country_summary(messages: DataFrame) -> DataFrame:
-    """Exact country totals of a message DataFrame, ranked, formatted as text; order is the rank."""
+    """Exact country totals of a message DataFrame, formatted as text, in one partition in order of rank.
+
+    Sorted by the numbers within that partition, so a file written from it has the rows in this order.
+    """
     decoded = decode_messages(messages, fields=("amount", "country"), keep=())
-    return totals.totals_by(decoded, "country").orderBy(*totals.sales_order()).select(*formatted_summary())
+    ranked = totals.totals_by(decoded, "country").repartition(1).sortWithinPartitions(*totals.sales_order())
+    return ranked.select(*formatted_summary())
 
 
-def summary_to_console(spark: SparkSession, root: str, rows: int = CONSOLE_ROWS, show: bool = True) -> DataFrame:
-    """The first ``rows`` groups of the ranked summary; printed untruncated on the console when ``show``."""
-    decoded = decode_messages(read_messages(spark, root), fields=("amount", "country"), keep=())
+def summarize_to_console(messages: DataFrame, rows: int = CONSOLE_ROWS) -> DataFrame:
+    """Print the first ``rows`` groups of the ranked summary of any topic DataFrame, untruncated, and return them.
+
+    The topic is read once: what is returned holds the rows that were printed.
+    """
+    head = top_summary(messages, rows)
+    printed = messages.sparkSession.createDataFrame(head.collect(), head.schema).coalesce(1)
+    show_on_console(printed, rows)
+    return printed
+
+
+def top_summary(messages: DataFrame, rows: int = CONSOLE_ROWS) -> DataFrame:
+    """The first ``rows`` groups of the ranked summary, as text."""
+    decoded = decode_messages(messages, fields=("amount", "country"), keep=())
     head = totals.totals_by(decoded, "country").orderBy(*totals.sales_order()).limit(rows)
     # Formatting after the limit keeps the numeric order; at most ``rows`` rows remain.
-    out = head.orderBy(*totals.sales_order()).select(*formatted_summary())
-    if show:
-        show_on_console(out, rows)
-    return out
+    return head.orderBy(*totals.sales_order()).select(*formatted_summary())
+
+
+def summary_to_console(spark: SparkSession, root: str, rows: int = CONSOLE_ROWS, show: bool = True) -> DataFrame:
+    """The first ``rows`` groups of the ranked summary; printed untruncated on the console when ``show``."""
+    messages = read_messages(spark, root)
+    return summarize_to_console(messages, rows) if show else top_summary(messages, rows)
 
 
 def write_summary_csv(messages: DataFrame, path: str, overwrite: bool = False) -> None:
