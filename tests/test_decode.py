@@ -239,3 +239,8 @@ def test_payloads_that_are_not_one_object_decode_to_nothing(spark):
 def test_numbers_in_text_fields_keep_their_digits(spark):
     rows = _decoded_rows(spark, ['{"country":1.50,"city":2e3}', '{"country":"1.5","note":{"country":1.50}}', '{"country":7,"city":"x"}'])
     assert [(r["country"], r["city"]) for r in rows] == [("1.50", "2e3"), ("1.5", None), ("7", "x")]
+
+
+def test_quoted_digits_are_no_epoch_seconds(spark):
+    texts = ['{"payment_date":1700000000}', '{"payment_date":"1700000000"}', '{"payment_date":null}']
+    assert {(r.form, r.messages) for r in quality.date_forms(messages(spark, texts)).collect()} == {("epoch_seconds", 1), ("other", 1), ("missing", 1)}

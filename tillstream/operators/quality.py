@@ -191,9 +191,11 @@ def date_forms(messages: DataFrame) -> DataFrame:
     'iso_utc', 'iso_offset', 'space_separated', else 'other' (text that the
     decoder turns into a null date). A number reads as its JSON text.
     """
-    raw = F.from_json(as_text("value"), "payment_date string", {"mode": "PERMISSIVE"})["payment_date"]
-    staged = messages.select("partition", raw.alias("_raw"))
-    form = F.when(F.col("_raw").isNull(), F.lit("missing"))
+    date = F.from_json(as_text("value"), "payment_date string", {"mode": "PERMISSIVE"})["payment_date"]
+    staged = messages.select("partition", date.alias("_raw"), as_text("value").alias("_text"))
+    # Quoted digits are no epoch seconds to the decoder.
+    quoted = F.regexp_like("_raw", F.lit(DATE_FORMS[0][1])) & F.regexp_like("_text", F.lit(r'"payment_date"\s*:\s*"'))
+    form = F.when(F.col("_raw").isNull(), F.lit("missing")).when(quoted, F.lit("other"))
     for name, pattern in DATE_FORMS:
         form = form.when(F.regexp_like(F.col("_raw"), F.lit(pattern)), F.lit(name))
     return staged.groupBy("partition", form.otherwise(F.lit("other")).alias("form")).agg(
