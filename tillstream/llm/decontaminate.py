@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillstream.llm import textbytes as tb
+from tillstream.llm.tables import map_arrow
 from tillstream.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -238,7 +239,7 @@ def contaminated(
                     [key, "item_id", "score", "question_overlap", "answer_overlap"],
                 )
 
-        part = docs.select(F.col(key).alias("doc"), F.lower(text).alias("text")).mapInArrow(run, schema)
+        part = map_arrow(docs.select(F.col(key).alias("doc"), F.lower(text).alias("text")), run, schema)
         out = part if out is None else out.union(part)
     return out
 
@@ -256,7 +257,7 @@ def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
                 clean[[x[0] for x in search_texts(shared.value, texts, threshold, overlap)]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = map_arrow(docs, run, docs.schema)
     return docs
 
 

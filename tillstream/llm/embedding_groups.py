@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import connected
-from tillstream.llm.tables import Workspace, give_back, map_batches
+from tillstream.llm.tables import Workspace, map_arrow, map_batches
 from tillstream.sources.tables import read_table
 
 # Vectors, at most, from which the rotations are learned; the ones with the smallest hashes.
@@ -128,7 +128,7 @@ def _compare(cells: DataFrame, kind: str, dims: int, least: float) -> DataFrame:
                     {"id": ids.take(some), "links": links[some].astype(np.int64), "root": ids.take(root[some])}
                 )
 
-    return cells.mapInArrow(lambda batches: give_back(search(batches)), f"id {kind}, links long, root {kind}")
+    return map_arrow(cells, search, f"id {kind}, links long, root {kind}")
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:

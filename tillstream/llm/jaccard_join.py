@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
 from tillstream.llm.components import connected
-from tillstream.llm.tables import Workspace, give_back, map_batches
+from tillstream.llm.tables import Workspace, map_arrow, map_batches
 from tillstream.sources.tables import read_table
 
 # Most n-grams that the sets of one search task hold.
@@ -234,7 +234,7 @@ def _search_blocks(placed: DataFrame, docs: DataFrame, key: str, text: str, size
             yield pa.RecordBatch.from_pydict({"block": blocks, "set_id": ids, "root": roots})
 
     dealt = sets.repartition("block").sortWithinPartitions("block", "rank", "set_id")
-    return dealt.mapInArrow(lambda batches: give_back(search(batches)), "block long, set_id long, root long")
+    return map_arrow(dealt, search, "block long, set_id long, root long")
 
 
 def _clusters(texts: DataFrame, size: int, percent: int, space: Workspace, name: str, common: np.ndarray | None = None) -> DataFrame:
@@ -271,7 +271,7 @@ def _common_ngrams(texts: DataFrame, size: int, space: Workspace) -> np.ndarray:
             some = used[at : at + 100_000]
             yield pa.RecordBatch.from_pydict({"counter": some, "n": total[some]})
 
-    counted = texts.select("text").mapInArrow(lambda batches: give_back(count(batches)), "counter long, n long")
+    counted = map_arrow(texts.select("text"), count, "counter long, n long")
     counts = space.save(counted.groupBy("counter").agg(F.sum("n").alias("n")), "ngram-counts")
     most = 3 + 2 * (counts.agg(F.sum("n")).first()[0] or 0) / (1 << COUNT_BITS)
     flags = np.zeros(1 << COUNT_BITS, bool)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
-from tillstream.llm.tables import bound_batches
+from tillstream.llm.tables import bound_batches, map_arrow
 from tillstream.sources.tables import read_table
 
 # Languages (ISO 639-1) by family; a language that is not listed is a family of its own.
@@ -172,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
             columns = [batch.column(i) for i in range(len(kept))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(scores)], [*kept, "lang_pred", "score"])
 
-    return chosen.mapInArrow(run, schema)
+    return map_arrow(chosen, run, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", least: float = 0.0) -> DataFrame:
@@ -191,7 +191,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "t
             names, scores = predict_texts(shared.value, batch[text], np.ones(batch.num_rows, bool))
             yield batch.filter(pa.array((names != UNKNOWN) & (scores >= least)))
 
-    return lettered.mapInArrow(run, docs.schema)
+    return map_arrow(lettered, run, docs.schema)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
+from tillstream.llm.tables import map_arrow
 from tillstream.sources.tables import read_table
 
 BITS, GRAMS, DIMENSIONS = 14, (3, 4), 8
@@ -121,7 +122,7 @@ def score_quality(
             columns = [batch.column(i) for i in range(len(kept))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(score), pa.array((score >= threshold).astype(np.int32))], [*kept, "score", "predicted"])
 
-    return docs.select(*(keep or [F.col("doc_id")]), F.col(text).alias("_text")).mapInArrow(run, schema)
+    return map_arrow(docs.select(*(keep or [F.col("doc_id")]), F.col(text).alias("_text")), run, schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

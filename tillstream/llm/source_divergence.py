@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
-from tillstream.llm.tables import Workspace, give_back
+from tillstream.llm.tables import Workspace, map_arrow
 from tillstream.sources.tables import read_table
 
 # Terms are runs of ASCII letters and of characters beyond ASCII.
@@ -113,7 +113,7 @@ def _enough_terms(docs: DataFrame, min_docs: int) -> DataFrame:
                     "terms": pa.ListArray.from_arrays(bounds, strings.cast(pa.string())),
                 })
 
-    return docs.select("lang", "text").mapInArrow(lambda batches: give_back(choose(batches)), "lang string, terms array<string>")
+    return map_arrow(docs.select("lang", "text"), choose, "lang string, terms array<string>")
 
 
 def _vocabulary(terms: DataFrame, min_docs: int) -> pa.Table:
@@ -161,7 +161,7 @@ def _group_sums(docs: DataFrame, vocabulary: pa.Table) -> DataFrame:
         if groups:
             yield out()
 
-    vectors = docs.select("lang", "source", "text").mapInArrow(lambda batches: give_back(add(batches)), "lang string, source string, at array<int>, n array<long>")
+    vectors = map_arrow(docs.select("lang", "source", "text"), add, "lang string, source string, at array<int>, n array<long>")
     each = vectors.select("lang", "source", F.explode(F.arrays_zip("at", "n")).alias("c"))
     return each.groupBy("lang", "source", F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n"))
 
@@ -223,8 +223,8 @@ def _common(shares: DataFrame) -> DataFrame:
             })
 
     terms = shares.groupBy("lang", "at").agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("held"))
-    compared = terms.select("lang", "held").mapInArrow(
-        lambda batches: give_back(compare(batches)), "lang string, source_a string, source_b string, common long"
+    compared = map_arrow(
+        terms.select("lang", "held"), compare, "lang string, source_a string, source_b string, common long"
     )
     return compared.groupBy("lang", "source_a", "source_b").agg(F.sum("common").alias("common"))
 

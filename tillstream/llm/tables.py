@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.session import run_folder
 
@@ -31,6 +32,7 @@ def give_back(rows: Iterator) -> Iterator:
     try:
         yield from rows
     finally:
+        pa.default_memory_pool().release_unused()
         with contextlib.suppress(OSError, AttributeError):
             ctypes.CDLL(None).malloc_trim(0)
 
@@ -88,13 +90,20 @@ class Workspace:
         return F.broadcast(df) if self.size(name) <= most else df
 
 
+def map_arrow(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` whose tasks return the memory that they used to the system when they end."""
+    return df.mapInArrow(lambda batches: give_back(work(batches)), schema)
+
+
 def map_batches(
     df: DataFrame, columns: list[Column], schema: str, work: Callable[[pa.RecordBatch], Iterator[dict]]
 ) -> DataFrame:
     """Run ``work`` on Arrow batches of the chosen columns; it yields columns of the new schema by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return give_back(pa.RecordBatch.from_pydict(out) for batch in batches for out in work(batch))
+        return (pa.RecordBatch.from_pydict(out) for batch in batches for out in work(batch))
 
     bound_batches(df.sparkSession)
-    return df.select(*columns).mapInArrow(run, schema)
+    return map_arrow(df.select(*columns), run, schema)

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import Workspace
+from tillstream.llm.tables import Workspace, map_arrow
 from tillstream.llm.textbytes import mix
 from tillstream.session import run_folder
 from tillstream.sources.tables import read_table
@@ -186,7 +186,7 @@ def write_shards(
             {"first_key": keys[:1], "last_key": keys[-1:], "path": [name], "documents": [len(keys)], "ids": ends[-1:]}
         )
 
-    return rows.mapInArrow(write, "first_key long, last_key long, path string, documents long, ids long")
+    return map_arrow(rows, write, "first_key long, last_key long, path string, documents long, ids long")
 
 
 class Shard:
@@ -250,7 +250,7 @@ def read_documents(shards: DataFrame, keys: DataFrame, key: str = "doc_id", kind
     # The keys are few bytes, but each stands for a document to read, so they stay in as many parts as shuffles have.
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = wanted.repartitionByRange(parts, "key").sortWithinPartitions("key")
-    return ordered.mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids binary")
+    return map_arrow(ordered, read, f"`{key}` long, start long, n_tokens long, ids binary")
 
 
 def token_digest(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
+from tillstream.llm.tables import map_arrow
 from tillstream.sources.tables import read_table
 
 # (verdict, host, path): a rule holds for the host and all its subdomains, and for paths that start with its path.
@@ -142,7 +143,7 @@ def judge_urls(
             )
 
     parts = pages.select(F.col(key).alias("key"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    return parts.mapInArrow(run, f"`{key}` {kind}, host string, path string, rule string, verdict string, block_score double")
+    return map_arrow(parts, run, f"`{key}` {kind}, host string, path string, rule string, verdict string, block_score double")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import Workspace
+from tillstream.llm.tables import Workspace, map_arrow
 from tillstream.session import run_folder
 from tillstream.sources.tables import read_table
 
@@ -114,7 +114,7 @@ def write_archive(
                 })
 
     typed = typed.select("page", "url", "url_key", "html", "digest", "size", "refers_to")
-    return space.save(typed.mapInArrow(write, "url_key string, page long, file string, offset long, length long"), "captures")
+    return space.save(map_arrow(typed, write, "url_key string, page long, file string, offset long, length long"), "captures")
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
         else:
             system.delete_file(f"{root}/{path}.blocks")
 
-    return ordered.mapInArrow(write, "url_key string, page long, path string")
+    return map_arrow(ordered, write, "url_key string, page long, path string")
 
 
 def sort_page(page: int | None) -> int:
@@ -244,11 +244,11 @@ def read_captures(wanted: DataFrame, parts: DataFrame, index: str, archive: str)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], RECORD_COLUMNS)
 
     # Records are read file by file and in order, so that one pass over each file serves all its captures.
-    spots = ordered.mapInArrow(find, "file string, offset long, length long")
+    spots = map_arrow(ordered, find, "file string, offset long, length long")
     # The places are few bytes but the records are not, so they stay in as many parts as shuffles have.
     spots = spots.repartition(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file").sortWithinPartitions("file", "offset")
-    return spots.mapInArrow(
-        read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+    return map_arrow(
+        spots, read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
 
 
