@@ -54,6 +54,18 @@ def test_against_duckdb(spark, request, table, name, sql):
     assert got == expected
 
 
+def test_messages_are_counted_once_between_start_offsets(spark):
+    # Made-up log with holes, and starts before, between and after its messages; many groups share some of them.
+    offsets_of = {0: [3, 4, 7, 8, 9, 15, 20], 1: [1, 2], 2: [5]}
+    starts_of = {0: [0, 3, 5, 9, 9, 9, 10, 20, 21, 99], 1: [2, 2], 2: []}
+    log = spark.createDataFrame([(p, o) for p, some in offsets_of.items() for o in some], "partition int, offset long")
+    starts = spark.createDataFrame([(p, s) for p, some in starts_of.items() for s in some], "partition int, start_offset long")
+    got = {(r.partition, r.start_offset): r.remaining for r in offset_ops.messages_from(log, starts).collect()}
+    assert got == {(p, s): sum(o >= s for o in offsets_of[p]) for p, some in starts_of.items() for s in some}
+    counted = offset_ops.interval_counts(log, starts).groupBy("partition").sum("messages").collect()
+    assert dict(map(tuple, counted)) == {0: 7, 1: 2}
+
+
 def test_late_rows_across_chunks(spark):
     # Made-up partition: times step forward, with stragglers placed so they fall in later chunks.
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -37,6 +37,28 @@ def test_batch_read_keeps_line_numbers(spark, scratch):
     assert checks == {"a.csv": True, "b.csv": False}
 
 
+def test_several_tasks_number_the_lines_of_one_file(spark, scratch):
+    # Made-up lines of many lengths, blank ones and one longer than a split among them; the other files are empty or tiny.
+    long = [f"{i}|{'x' * (i * 37 % 300)}" if i % 11 else "" for i in range(2000)]
+    long[700] = "y" * 50_000
+    texts = {"long.csv": "\n".join(long) + "\n\n", "none.csv": "", "one.csv": "a\rb", "blank.csv": "\n", "mark.csv": "\ufeffé\nb"}
+    os.makedirs(f"{scratch}/landing")
+    for name, text in texts.items():
+        with open(f"{scratch}/landing/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_payment_files(spark, f"{scratch}/landing", output=f"{scratch}/lines")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in lines.collect())
+    expected = [("long.csv", i + 1, x) for i, x in enumerate([*long, ""])]
+    assert got == sorted([*expected, ("one.csv", 1, "a\rb"), ("blank.csv", 1, ""), ("mark.csv", 1, "\ufeffé"), ("mark.csv", 2, "b")])
+    stored = spark.read.parquet(f"{scratch}/lines").where("file_path like '%long.csv'")
+    assert stored.select("split").distinct().count() > 10
+
+
 def test_stream_reads_each_file_once(spark, scratch):
     _land(f"{scratch}/landing")
     lines = stream_payment_files(spark, f"{scratch}/landing/dt=2024-01-01")

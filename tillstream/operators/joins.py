@@ -12,7 +12,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 def join_small(
-    big: DataFrame, small: DataFrame, on: Column | list[Column], how: str = "inner", max_rows: int = BROADCAST_ROWS
+    big: DataFrame, small: DataFrame, on: Column | str | list[str] | list[Column], how: str = "inner", max_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Join ``big`` with ``small`` after checking ``small``'s size.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_small
@@ -54,8 +54,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     ``start_offset`` is the latest commit's next offset, or the partition's
     first offset when the group never committed there. ``remaining`` counts
     messages at or after the start; holes are not counted. The message scan
-    only touches (partition, offset); each message meets the handful of group
-    positions of its partition in a broadcast-sized join.
+    only touches (partition, offset), and each message is counted once, however
+    many groups have still to read it; see :func:`messages_from`.
     """
     ranges = messages.groupBy("partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("end_offset")
@@ -73,20 +73,49 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.coalesce("_next", "_first").alias("start_offset"),
         "end_offset",
     )
-    slim = messages.select(F.col("partition").alias("_mp"), F.col("offset").alias("_mo"))
-    positions = starts.select("group_id", "partition", "start_offset")
-    counted = (
-        join_small(slim, positions,
-                   (slim["_mp"] == positions["partition"]) & (slim["_mo"] >= positions["start_offset"]), "inner")
-        .groupBy("group_id", "partition")
-        .agg(F.count(F.lit(1)).alias("remaining"))
-        .select(F.col("group_id").alias("_g2"), F.col("partition").alias("_p2"), "remaining")
-    )
-    return starts.join(
-        counted, (starts["group_id"] == counted["_g2"]) & (starts["partition"] == counted["_p2"]), "left"
-    ).select(
+    return starts.join(messages_from(messages, starts), ["partition", "start_offset"], "left").select(
         "group_id", "partition", "committed", "start_offset", "end_offset",
-        F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"),
+        F.coalesce("remaining", F.lit(0)).alias("remaining"),
+    )
+
+
+def _starts_upto(starts: Column, offset: Column) -> Column:
+    """How many of an ascending array of offsets are at or below ``offset``, by binary search."""
+    # The count is built from its highest bit down: a bit stays if that many starts are still low enough.
+    highest = F.length(F.bin(F.size(starts))) - 1
+    return F.aggregate(
+        F.transform(F.sequence(highest, F.lit(0), F.lit(-1)), lambda b: F.pow(F.lit(2), b).cast("int")),
+        F.lit(0),
+        lambda n, bit: F.when(F.get(starts, n + bit - 1) <= offset, n + bit).otherwise(n),
+    )
+
+
+def interval_counts(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages per partition between neighbouring start offsets: (partition, interval, messages).
+
+    Interval ``n`` runs from the partition's n-th smallest distinct ``start_offset``
+    to the next; interval 0 lies before all of them. Empty intervals have no row.
+    """
+    sorted_starts = starts.groupBy("partition").agg(F.array_sort(F.collect_set("start_offset")).alias("_starts"))
+    slim = messages.select("partition", "offset")
+    placed = join_small(slim, sorted_starts, "partition").select(
+        "partition", _starts_upto(F.col("_starts"), F.col("offset")).alias("interval")
+    )
+    return placed.groupBy("partition", "interval").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages at or after each distinct (partition, start_offset), as the column ``remaining``.
+
+    Every message is counted in one interval between neighbouring starts, and
+    the counts of the later intervals are added up. So the work over messages
+    does not grow with the number of starts that lie before them.
+    """
+    by_start = Window.partitionBy("partition").orderBy("start_offset")
+    places = starts.select("partition", "start_offset").distinct().withColumn("interval", F.row_number().over(by_start))
+    onwards = Window.partitionBy("partition").orderBy(F.desc("interval"))
+    return places.join(interval_counts(messages, starts), ["partition", "interval"], "left").select(
+        "partition", "start_offset", F.coalesce(F.sum("messages").over(onwards), F.lit(0)).alias("remaining")
     )
 
 

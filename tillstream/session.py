@@ -31,20 +31,28 @@ def build_session(app_name: str = "tillstream", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, so that its own disk is all the storage its tasks need to share."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints, read from the session.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes first,
     then the default streaming checkpoint location, then the warehouse folder.
     Streaming checkpoints, snapshots and job outputs that the caller does not
-    place go under it, so they survive the loss of any executor.
+    place go under it, so they survive the loss of any executor. A warehouse on
+    the machine's own disk serves local sessions only; a cluster has to name a folder.
     """
     candidates = [
         spark.conf.get("spark.checkpoint.dir", None),
         spark.sparkContext.getCheckpointDir(),
         spark.conf.get("spark.sql.streaming.checkpointLocation", None),
-        spark.conf.get("spark.sql.warehouse.dir", None),
     ]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or ""
+    if is_local(spark) or not warehouse.startswith(("/", "file:")):
+        candidates.append(warehouse)
     for root in candidates:
         if root:
             return root.rstrip("/")

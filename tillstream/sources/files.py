@@ -5,11 +5,13 @@ Any Hadoop URI works as a path (object stores included, given their connector).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.operators.joins import join_small
 from tillstream.schemas import FILE_LINES, payment_schema
+from tillstream.session import run_folder
 
 # Options that make the delimited summary file round-trip exactly: '|' separated,
 # a header, null written empty, empty text as two quotes, surrounding spaces kept, quotes where needed.
@@ -26,34 +28,78 @@ SUMMARY_CSV_OPTIONS = {
 # On reading, a field without text or quotes takes the null value, which must differ from empty text.
 SUMMARY_READ_OPTIONS = {**SUMMARY_CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "multiLine": "true"}
 
+# Names of files that Spark decompresses as it reads them.
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
+
 
 def lines_of_text(files: DataFrame, path_col: str = "path", text_col: str = "value") -> DataFrame:
     """Whole-file text rows to one row per physical line: file_path, 1-based line_no, line.
 
     Lines split on '\\n' (a '\\r' before it stays in the line); a final newline
-    ends the last line rather than starting an empty one.
+    ends the last line rather than starting an empty one. An empty file has no lines.
     """
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
-    return files.select(
+    body = F.regexp_replace(F.col(text_col), r"\n\z", "")
+    return files.where(F.col(text_col) != "").select(
         F.col(path_col).alias("file_path"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
     ).select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_payment_files(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
+def read_payment_files(
+    spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True, output: str | None = None
+) -> DataFrame:
     """Landed payment files as one row per physical line, in the layout the file jobs take.
 
-    Each file is read whole by one task, which suits incremental landing files;
-    the line split keeps line numbers, which a line-oriented reader loses.
+    Several tasks share a large file, each reading a split of it. They write
+    their lines, with the split and the order in it, to a table under ``output``
+    (by default a fresh folder under the shared one). The line counts of the
+    splits before it then turn a line's place in its split into its line number.
+    The table also keeps numbers right if files change or executors are lost later.
+
+    Lines split on '\\n' alone, and an empty file has none. A byte-order mark stays
+    in the first line, except in compressed files, each of which one task reads.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
+    folder = output or run_folder(spark, "payment-file-lines")
+    placed = (
+        spark.read.option("lineSep", "\n")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(path)
-        .select(F.input_file_name().alias("path"), "value")
+        .text(path)
+        .select(
+            F.input_file_name().alias("file_path"),
+            F.input_file_block_start().alias("split"),
+            # Counts up by one from line to line within a split, as one task reads it in order.
+            F.monotonically_increasing_id().alias("place"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            (F.octet_length("value") + 1).alias("bytes"),
+            F.col("value").alias("line"),
+        )
+    )
+    placed.write.parquet(folder)
+    return _numbered_lines(spark.read.schema(placed.schema).parquet(folder))
+
+
+def _numbered_lines(placed: DataFrame) -> DataFrame:
+    """Lines by their place in a split to (file_path, line_no, line), by the line counts of earlier splits.
+
+    Spark's line reader drops a byte-order mark. The file is then larger than its
+    lines by the mark's three bytes, or by two if no newline ends it.
+    """
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file_path")
+    dropped = (F.col("file_bytes") - F.sum("bytes").over(whole)).isin(2, 3) & ~F.col("file_path").rlike(COMPRESSED)
+    splits = (
+        placed.groupBy("file_path", "file_bytes", "split")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"), F.sum("bytes").alias("bytes"))
+        .select(
+            "file_path",
+            "split",
+            (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"),
+            dropped.alias("marked"),
+        )
     )
-    return lines_of_text(files).select(*[F.col(f.name).cast(f.dataType) for f in FILE_LINES.fields])
+    numbered = join_small(placed, splits, ["file_path", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    mark = F.when(F.col("marked") & (F.col("line_no") == 1), F.lit("\ufeff")).otherwise(F.lit(""))
+    return numbered.withColumn("line", F.concat(mark, "line")).select(*[F.col(f.name).cast(f.dataType) for f in FILE_LINES.fields])
 
 
 def stream_payment_files(

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from tillstream.schemas import ENVELOPE, FILE_LINES, OFFSET_COMMITS
 
+# Session setting: tasks over which readers deal the rows of a table before they are parsed.
+SCAN_TASKS = "spark.tillstream.scan.tasks"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,22 +32,17 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan's rows round-robin over the cluster's cores when it arrives in fewer splits.
+    """Deal a scan's rows round-robin over as many tasks as the session setting ``SCAN_TASKS`` names.
 
-    Large inputs arrive in many splits and pass unchanged. A small table
-    stored as a single row group would otherwise be parsed by one task.
+    Unset, rows are parsed where they are read. Setting it pays for tables
+    stored as so few row groups that most cores would have nothing to parse.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_messages(spark: SparkSession, root: str, name: str = "payment_messages", spread_out: bool = True) -> DataFrame:
-    """An exported message log with the topic reader's columns, spread over the cores for parsing."""
+    """An exported message log with the topic reader's columns; see :func:`spread`."""
     df = _conform(read_table(spark, root, name), ENVELOPE)
     return spread(df) if spread_out else df
 
@@ -72,16 +70,8 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return reader.load(path)
-    stream = reader.option("pathGlobFilter", f"{name}.parquet").load(root)
-    # A single exported file is read by as many tasks as it has splits; deal
-    # its rows over the cores when that is fewer, as the batch readers do.
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        splits = spark.read.parquet(path).rdd.getNumPartitions()
-    except Exception:
-        return stream
-    return stream.repartition(cores) if splits < cores else stream
+        return spread(reader.load(path))
+    return spread(reader.option("pathGlobFilter", f"{name}.parquet").load(root))
 
 
 def stream_messages(spark: SparkSession, root: str, name: str = "payment_messages",
