@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 import unicodedata
 
@@ -16,6 +17,7 @@ import brute
 from helpers import messages, utc
 from tillstream.operators import totals
 from tillstream.operators.decode import decode_messages
+from tillstream.operators.dedupe import redelivery_delays
 from tillstream.plans import payments
 
 
@@ -195,6 +197,20 @@ def test_redelivery_delay(spark, odd, rows):
     assert expected and got == expected
 
 
+@pytest.mark.parametrize("seconds_per_slice", [1, 7, 86_400])
+def test_delays_of_one_busy_country(spark, seconds_per_slice):
+    # Made-up redeliveries: one country has nearly all of them, with many equal delays, and one message has no country.
+    gaps = [("Aland", i * i % 97 if i % 3 else 5) for i in range(300)] + [(None, 8)]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Each delivery has a log partition of its own, so it arrives at its own time.
+    rows = [(i, country, 2 * i + again, 0, start + dt.timedelta(seconds=gap * again))
+            for i, (country, gap) in enumerate(gaps) for again in (0, 1)]
+    decoded = spark.createDataFrame(rows, "payment_id long, country string, partition int, offset long, timestamp timestamp")
+    got = {tuple(r) for r in redelivery_delays(decoded, micros_per_slice=seconds_per_slice * 1_000_000).collect()}
+    busy = sorted(gap for country, gap in gaps if country)
+    assert got == {("Aland", 300, busy[149], busy[296], busy[-1]), (None, 1, 8, 8, 8)}
+
+
 def test_dedupe_payments_keeps_first_arrival(spark, odd, rows):
     first = {}
     for r in sorted((r for r in rows if r["payment_id"] is not None),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import folded
 from tillstream.operators.windows import OFFSETS_PER_BUCKET, running_max
 
+# Width of the slices in which delays are counted before single ones are put in order: a minute.
+MICROS_PER_SLICE = 60_000_000
+
 
 def redelivered(decoded: DataFrame) -> DataFrame:
     """Payment ids carried by two or more messages.
@@ -33,7 +36,9 @@ def redelivered(decoded: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_delays(decoded: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+def redelivery_delays(
+    decoded: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET, micros_per_slice: int = MICROS_PER_SLICE
+) -> DataFrame:
     """Per country, how long after a payment's first delivery its other messages arrive, in seconds.
 
     ``decoded`` needs payment_id, country, partition, offset and timestamp. A
@@ -52,16 +57,41 @@ def redelivery_delays(decoded: DataFrame, offsets_per_bucket: int = OFFSETS_PER_
     # Each payment's first delivery is among them with no delay, and is taken off once.
     firsts = first.select("first.country", F.lit(0).cast("long").alias("delay"), F.lit(-1).alias("n"))
     delays = every.union(firsts).groupBy("country", "delay").agg(F.sum("n").alias("n")).where("n > 0")
-    upto = Window.partitionBy("country").orderBy("delay")
-    placed = delays.withColumn("upto", F.sum("n").over(upto))
-    totals = delays.groupBy(F.col("country").alias("_country")).agg(F.sum("n").alias("redeliveries"))
+    return _delay_percentiles(delays, micros_per_slice)
+
+
+def _delay_percentiles(delays: DataFrame, micros_per_slice: int) -> DataFrame:
+    """Count, median, 99th percentile and maximum of (country, delay, n), without ordering all delays of a country.
+
+    Delays are counted per slice first. Only in the slices that hold a
+    percentile are single delays put in order, each slice by itself.
+    """
+    sliced = delays.withColumn("slice", F.floor(F.col("delay") / F.lit(micros_per_slice)))
+    upto, whole = Window.partitionBy("country").orderBy("slice"), Window.partitionBy("country")
+    slices = (
+        sliced.groupBy("country", "slice")
+        .agg(F.sum("n").alias("held"), F.max("delay").alias("longest"))
+        .select(
+            F.col("country").alias("_country"),
+            F.col("slice").alias("_slice"),
+            (F.sum("held").over(upto) - F.col("held")).alias("before"),
+            "held",
+            F.sum("held").over(whole).alias("redeliveries"),
+            F.max("longest").over(whole).alias("longest"),
+        )
+    )
+    holding = slices.where(
+        " or ".join(f"100 * before < {p} * redeliveries and 100 * (before + held) >= {p} * redeliveries" for p in (50, 99))
+    )
+    inside = Window.partitionBy("country", "slice").orderBy("delay")
     return (
-        placed.join(totals, F.col("country").eqNullSafe(F.col("_country")))
+        sliced.join(holding, F.col("country").eqNullSafe(F.col("_country")) & (F.col("slice") == F.col("_slice")))
+        .withColumn("upto", F.col("before") + F.sum("n").over(inside))
         .groupBy("country", "redeliveries")
         .agg(
             F.expr("min(delay) filter (where 100 * upto >= 50 * redeliveries) / 1e6D").alias("p50_seconds"),
             F.expr("min(delay) filter (where 100 * upto >= 99 * redeliveries) / 1e6D").alias("p99_seconds"),
-            F.expr("max(delay) / 1e6D").alias("max_seconds"),
+            F.expr("max(longest) / 1e6D").alias("max_seconds"),
         )
     )
 
