@@ -72,7 +72,7 @@ def _counter(scrambled: np.ndarray) -> np.ndarray:
 
 
 def part_signatures(
-    values: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray | None = None
+    values: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray | None = None, turn: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, and the row of each; two linked sets share at least one.
 
@@ -82,6 +82,9 @@ def part_signatures(
     members. One of them is equal in the linked set; of two linked sets, the one
     whose weakest signed part is stronger has such a part that the other signs
     too. Parts that a quoted passage alone can fill are thus mostly left out.
+
+    A set signs once for its own size class and once for the next. With ``turn``
+    0 or 1, it signs only for that of the two whose number is even or odd.
     """
     lows = size_classes(percent)
     out = []
@@ -89,7 +92,8 @@ def part_signatures(
     for step in (0, 1):
         group = np.searchsorted(lows, np.maximum(sizes, 1), "right") - 1 + step
         apart = 2 * (lows[group + 1] - 1) * (100 - percent) // (100 + percent)
-        parts = np.where((apart > 0) & (sizes > 0), np.ceil((DEALT if common is None else DEALT_AGAIN) * (apart + 1)).astype(np.int64), 0)
+        due = (apart > 0) & (sizes > 0) & ((turn is None) | (group % 2 == turn))
+        parts = np.where(due, np.ceil((DEALT if common is None else DEALT_AGAIN) * (apart + 1)).astype(np.int64), 0)
         base = np.cumsum(parts) - parts
         used = parts[rows] > 0
         row = rows[used]
@@ -193,12 +197,15 @@ def group_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     return group
 
 
-def _search_blocks(placed: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Group the sets that ``placed`` (doc, set_id, block, head) puts into each block; heads come first in theirs.
+def _search_blocks(
+    placed: DataFrame, space: Workspace, name: str, docs: DataFrame, key: str, text: str, size: int, percent: int
+) -> DataFrame:
+    """Group the sets that ``placed`` (doc, set_id, block, rank), table ``name`` of this run, puts into each block; heads come first in theirs.
 
     Returns (block, set_id, root): the set and the first set of its group.
     """
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(placed, "doc")
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    texts = space.matching(texts, "doc", placed.select("doc"), name).join(space.hint(placed, name), "doc")
 
     def make(batch: pa.RecordBatch) -> Iterator[dict]:
         expected = batch["set_id"].to_numpy()
@@ -241,20 +248,24 @@ def _clusters(texts: DataFrame, size: int, percent: int, space: Workspace, name:
     """Return (set_id, cluster) for the sets of column ``text`` that share a part with another set."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
-    def sign(batch: pa.RecordBatch) -> Iterator[dict]:
-        for _, values, rows, sizes, ids in _sets(batch["text"], size):
-            # Copies within the slice sign once, so a much copied text sends few rows.
-            once = np.zeros(len(ids), bool)
-            once[np.unique(ids, return_index=True)[1]] = True
-            keep = once[rows]
-            signature, row = part_signatures(values[keep], rows[keep], np.where(once, sizes, 0), percent, shared.value)
-            yield {"signature": signature.view(np.int64), "set_id": ids[row]}
-
-    signed = map_batches(texts, [F.col("text")], "signature long, set_id long", sign)
-    # Only (signature, set) pairs are sorted here, and the first set of a signature is carried along, not gathered.
-    first = F.expr("first(set_id) over (partition by signature order by set_id rows between unbounded preceding and current row)")
-    near = signed.select("set_id", first.alias("first")).where("set_id != first")
-    found = connected(near.select(F.col("first").alias("a"), F.col("set_id").alias("b")), space, name)
+    def near(turn: int) -> DataFrame:
+        def sign(batch: pa.RecordBatch) -> Iterator[dict]:
+            for _, values, rows, sizes, ids in _sets(batch["text"], size):
+                # Copies within the slice sign once, so a much copied text sends few rows.
+                once = np.zeros(len(ids), bool)
+                once[np.unique(ids, return_index=True)[1]] = True
+                keep = once[rows]
+                signature, row = part_signatures(values[keep], rows[keep], np.where(once, sizes, 0), percent, shared.value, turn)
+                yield {"signature": signature.view(np.int64), "set_id": ids[row]}
+
+        signed = map_batches(texts, [F.col("text")], "signature long, set_id long", sign)
+        # Only (signature, set) pairs are sorted here, and the first set of a signature is carried along, not gathered.
+        first = F.expr("first(set_id) over (partition by signature order by set_id rows between unbounded preceding and current row)")
+        pairs = signed.select(first.alias("a"), F.col("set_id").alias("b")).where("a != b")
+        return space.save(pairs.distinct(), f"{name}-near-{turn}")
+
+    # The signatures take more disk than the texts, so those for even and for odd size classes are shuffled in turn.
+    found = connected(near(0).union(near(1)), space, name)
     return found.select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
 
@@ -338,14 +349,14 @@ def similar_groups(
     large = space.save(members.where("pieces > 1").select("doc", "set_id", "n"), "large")
     if large.head(1):
         # Passages that many documents quote hold large clusters together; parts chosen without them fall apart.
-        quoting = texts.join(space.hint(large.select("doc"), "large"), "doc")
+        quoting = space.matching(texts, "doc", large.select("doc"), "large").join(space.hint(large.select("doc"), "large"), "doc")
         again = _clusters(quoting, size, percent, space, "clusters-again", _common_ngrams(quoting, size, space))
         members = space.save(
             members.where("pieces = 1").unionByName(_cut(large.join(again, "set_id"), task_ngrams)), "members-again"
         )
     # The head of a cluster is in each of its pieces, so what links with it is in one group.
     placed = space.save(_place(members, "if(rank = 0, sequence(0, pieces - 1), array(piece))"), "blocks")
-    links = space.save(_search_blocks(space.hint(placed, "blocks"), docs, key, text, size, percent), "links")
+    links = space.save(_search_blocks(placed, space, "blocks", docs, key, text, size, percent), "links")
     edges = links.select(F.col("root").alias("a"), F.col("set_id").alias("b"))
     if members.where("pieces > 1").head(1):
         # What does not link with the head still has to meet the other pieces.
@@ -360,7 +371,7 @@ def similar_groups(
             ),
             "more-blocks",
         )
-        more = _search_blocks(space.hint(placed, "more-blocks"), docs, key, text, size, percent)
+        more = _search_blocks(placed, space, "more-blocks", docs, key, text, size, percent)
         edges = edges.union(more.select(F.col("root").alias("a"), F.col("set_id").alias("b")))
     groups = connected(edges, space, "groups")
 
@@ -391,7 +402,7 @@ def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text"
     rows = docs.select(F.struct("*").alias("row"), (exact if shared else F.col(key)).alias("id"), F.col(text).alias("text"))
     groups = similar_groups(rows, "id", "text", size, percent)
     copies = space.save(groups.where("id != component_id").select(F.col("id").alias("copy")).distinct(), "copies")
-    left = rows.join(space.hint(copies, "copies"), F.col("id") == F.col("copy"), "left_anti")
+    left = space.without(rows, "id", copies, "copies")
     if not shared:
         return left.select("row.*")
     repeated = space.save(left.groupBy("id").count().where("count > 1").select(F.col("id").alias("again")), "repeated")

@@ -20,6 +20,9 @@ BROADCAST_BYTES = 2 << 20
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# Bits of the largest filter of hashed ids, and bits that one row of it holds, as powers of two.
+FILTER_BITS, ROW_BITS = 26, 15
+
 # Bytes of text in one Arrow batch. A task holds several copies of a batch, in the JVM and in Python.
 BATCH_BYTES = 4 << 20
 
@@ -90,6 +93,43 @@ class Workspace:
         return F.broadcast(df) if self.size(name) <= most else df
 
 
+    def _in_filter(self, df: DataFrame, key: str, ids: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        """A small table of bits that the hashes of ``ids`` set, and the test of a row of ``df`` against it."""
+        bits = min(FILTER_BITS, max(ROW_BITS, (8 * ids.count()).bit_length()))
+
+        def place(column: Column) -> Column:
+            return F.pmod(F.xxhash64(column), F.lit(1 << bits))
+
+        at = place(ids[ids.columns[0]])
+        made = ids.select(at.alias("at")).groupBy(F.shiftright("at", ROW_BITS).alias("_part")).agg(
+            F.bitmap_construct_agg(F.col("at") % (1 << ROW_BITS)).alias("_bits")
+        )
+        at = place(df[key])
+        byte = F.substring("_bits", (F.shiftright(at, 3) % (1 << ROW_BITS - 3) + 1).cast("int"), F.lit(1))
+        value = F.conv(F.hex(byte), 16, 10).cast("long")
+        hit = F.floor(value / F.pow(F.lit(2), at % 8)) % 2 == 1
+        return F.broadcast(self.save(made, f"{name}-filter")), (F.shiftright(at, ROW_BITS) == F.col("_part")) & hit
+
+    def matching(self, df: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
+        """Rows of ``df`` to join with table ``name`` of this run, whose ids are the column ``ids``: all that match, and few others.
+
+        If the table is too large for broadcast, a join has to shuffle ``df``; this keeps most other rows out of it.
+        """
+        if self.size(name) <= BROADCAST_BYTES:
+            return df
+        return df.join(*self._in_filter(df, key, ids, name), "left_semi")
+
+    def without(self, df: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
+        """Rows of ``df`` whose key is not in the column ``ids`` of table ``name``; few but the matching ones are shuffled."""
+        def exact(rows: DataFrame) -> DataFrame:
+            return rows.join(self.hint(ids, name), rows[key] == ids[ids.columns[0]], "left_anti")
+
+        if self.size(name) <= BROADCAST_BYTES:
+            return exact(df)
+        bits, hit = self._in_filter(df, key, ids, name)
+        return df.join(bits, hit, "left_anti").union(exact(df.join(bits, hit, "left_semi")))
+
+
 def map_arrow(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
