@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import textbytes as tb
-from tillstream.llm.tables import bound_batches, map_arrow
+from tillstream.llm.tables import bound_batches, map_arrow, release_memory
 from tillstream.sources.tables import read_table
 
 # Languages (ISO 639-1) by family; a language that is not listed is a family of its own.
@@ -32,6 +32,9 @@ GRAMS = (2, 3)
 BITS = 13
 # Training documents per language.
 SAMPLE = 400
+# Score below which a text is hardly in a learned language. Held-out texts in English, German, French and Spanish scored
+# 0.43 or more; texts in five other languages, random letters and encoded bytes 0.38 or less.
+LEAST_SCORE = 0.4
 
 
 @dataclass
@@ -100,7 +103,9 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
     """Fit the machines on labelled texts that fit in memory."""
     names = sorted(set(languages))
     grouped = [list(g) for _, g in itertools.groupby(sorted(names, key=lambda x: (_family(x), x)), _family)]
-    x = np.array(list(_frequencies(pa.array(texts, pa.large_string())))).reshape(len(texts), 1 << BITS)
+    x = np.empty((len(texts), 1 << BITS), np.float32)
+    for row, shares in enumerate(_frequencies(pa.array(texts, pa.large_string()))):
+        x[row] = shares
     lang = np.array(languages, object)
     machines, pairs = [], []
     for family in grouped:
@@ -131,7 +136,9 @@ def label_sample(docs: DataFrame, label: str, text: str, key: str, most: int) ->
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel | None:
     """Fit a model on about ``sample`` documents per language; None if no row has both a text and a language."""
     rows = label_sample(docs, lang, text, key, sample)
-    return train([x for x, _ in rows], [y for _, y in rows]) if rows else None
+    model = train([x for x, _ in rows], [y for _, y in rows]) if rows else None
+    release_memory()
+    return model
 
 
 def predict_texts(model: LanguageModel | None, texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,13 @@ FILTER_BITS, ROW_BITS = 26, 15
 BATCH_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Return freed memory of this Python process to the system."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def give_back(rows: Iterator) -> Iterator:
     """Pass rows on, and return freed memory to the system after the last.
 
@@ -35,9 +42,7 @@ def give_back(rows: Iterator) -> Iterator:
     try:
         yield from rows
     finally:
-        pa.default_memory_pool().release_unused()
-        with contextlib.suppress(OSError, AttributeError):
-            ctypes.CDLL(None).malloc_trim(0)
+        release_memory()
 
 
 def bound_batches(spark: SparkSession) -> None:
