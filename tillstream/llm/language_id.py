@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ SAMPLE = 400
 # Score below which a text is hardly in a learned language. Held-out texts in English, German, French and Spanish scored
 # 0.43 or more; texts in five other languages, random letters and encoded bytes 0.38 or less.
 LEAST_SCORE = 0.4
+# Bytes of text below which a low score says little.
+SHORT_TEXT = 50
 
 
 @dataclass
@@ -185,6 +188,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", least: float = 0.0) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language is known with a score of at least ``least``.
 
+    A text of fewer than ``SHORT_TEXT`` bytes stays whatever its score.
     Without a model, as when no row has a language to learn from, every text with a letter stays.
     """
     lettered = docs.where(F.col(text).rlike(r"\p{L}"))
@@ -196,7 +200,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = predict_texts(shared.value, batch[text], np.ones(batch.num_rows, bool))
-            yield batch.filter(pa.array((names != UNKNOWN) & (scores >= least)))
+            short = pc.binary_length(batch[text]).to_numpy(zero_copy_only=False) < SHORT_TEXT
+            yield batch.filter(pa.array((names != UNKNOWN) & (short | (scores >= least))))
 
     return map_arrow(lettered, run, docs.schema)
 
