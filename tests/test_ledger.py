@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from helpers import T0, lines, messages
 from tillstream.functions.payload import as_text
 from tillstream.operators import ledger, quality
 from tillstream.operators.decode import decode_messages
 from tillstream.plans import payments, streams
 from tillstream.schemas import ENVELOPE, FILE_HEADER
+from tillstream.session import settings
 from tillstream.sources.tables import read_file_lines, read_messages
 from tillstream.streaming import jobs
 
@@ -37,6 +40,19 @@ def test_ledger_binds_by_header_and_keeps_the_first_of_each_payment(spark, scrat
         assert rejected == {("topic", None, None, "no_country"), ("file", "a", 3, "no_amount"), ("file", "c", 2, "bad_header")}
 
 
+def test_ledger_tasks_stay_small_whatever_the_input(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ledger, "TASK_RECORDS", 50)
+    coalesce, parts = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"
+    topic = messages(spark, [payment(n, amount=None if n % 5 == 0 else 1.5) for n in range(2500)])
+    with settings(spark, {coalesce: "false"}):
+        before = spark.conf.get(parts)
+        ledger.write_ledger(topic, lines(spark, {"a": [SWAPPED]}), scratch)
+        assert spark.conf.get(parts) == before
+    written = [r["count"] for r in spark.read.parquet(f"{scratch}/ledger").groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 2000 and max(written) <= 100
+    assert ledger.read_records(spark, scratch, "rejected").count() == 500
+
+
 def test_ledger_holds_every_valid_payment_once(spark, odd):
     records = ledger.payment_records(read_messages(spark, odd), read_file_lines(spark, odd)).where("reason is null").collect()
     got = payments.payments_ledger(spark, odd).collect()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.lines import clean_line, field_texts, typed_texts
 from tillstream.operators.files import data_lines
 from tillstream.operators.joins import join_small
-from tillstream.operators.quality import classify_payments
+from tillstream.operators.quality import classify_payments, write_outcomes
 from tillstream.schemas import PAYMENT_FIELDS
+from tillstream.session import settings
 
 TOPIC, FILE = "topic", "file"
 
@@ -23,6 +24,11 @@ RECORD = (
 # What the ledger keeps of a payment beside its id.
 DETAILS = tuple(f for f in PAYMENT_FIELDS if f != "payment_id")
 
+# Choosing one record per payment sorts the records of a task in memory, so tasks get
+# about this much of the stored records, and of the shuffled ones, whatever their number.
+TASK_BYTES = 16 * 1024 * 1024
+TASK_RECORDS = 250_000
+
 
 def _missing() -> Column:
     """The first field that a valid payment lacks, as a rejection reason."""
@@ -78,8 +84,17 @@ def write_ledger(messages: DataFrame, lines: DataFrame, path: str, mode: str = "
     The sources are read and parsed once. The rejected records carry their text and the reason.
     """
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("rejected").alias("outcome")
-    payment_records(messages, lines).select("*", outcome).write.mode(mode).partitionBy("outcome").parquet(f"{path}/records")
-    winners(read_records(messages.sparkSession, path, "valid")).write.mode(mode).parquet(f"{path}/ledger")
+    write_outcomes(payment_records(messages, lines).select("*", outcome), f"{path}/records", mode, row_group_bytes=TASK_BYTES)
+    spark = messages.sparkSession
+    valid = read_records(spark, path, "valid")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-valid.count() // TASK_RECORDS))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.shuffle.partitions": tasks,
+    }
+    with settings(spark, small_tasks):
+        winners(valid).write.mode(mode).parquet(f"{path}/ledger")
 
 
 def read_records(spark, path: str, outcome: str) -> DataFrame:

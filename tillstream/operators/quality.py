@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.payload import JSON_READ_OPTIONS, as_text, decode_payment, is_blank
 from tillstream.schemas import PAYMENT_FIELDS
+from tillstream.session import settings
 
 
 def _first(*checks: tuple[Column, str], default: str | None) -> Column:
@@ -78,6 +79,19 @@ def classify_payments(messages: DataFrame) -> DataFrame:
     )
 
 
+def write_outcomes(df: DataFrame, path: str, mode: str, row_group_bytes: int | None = None) -> None:
+    """Write rows to one folder per value of ``outcome``, of which there are few.
+
+    Each task keeps a file open per outcome. By default Spark would sort a task's rows by outcome first, and so
+    hold all of them in memory.
+    """
+    writer = df.write.mode(mode).partitionBy("outcome")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    with settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
+        writer.parquet(path)
+
+
 def write_validated(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write valid payments and the quarantine in one pass, as two tables under ``path``.
 
@@ -87,7 +101,7 @@ def write_validated(messages: DataFrame, path: str, mode: str = "errorifexists")
     classified = classify_payments(messages).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    classified.write.mode(mode).partitionBy("outcome").parquet(path)
+    write_outcomes(classified, path, mode)
 
 
 def read_valid(spark, path: str) -> DataFrame:
@@ -144,7 +158,7 @@ def rescue_quarantined(spark, path: str) -> DataFrame:
     read = decode_leniently(waiting).where("payment_id is not null and amount is not null and country is not null")
     rescued = waiting.select("partition", "offset", "timestamp", "payload", "reason").join(read, ["partition", "offset"])
     columns = ["partition", "offset", "timestamp", *PAYMENT_FIELDS, "payload", "reason"]
-    rescued.select(*columns, F.lit("valid").alias("outcome")).write.mode("append").partitionBy("outcome").parquet(path)
+    write_outcomes(rescued.select(*columns, F.lit("valid").alias("outcome")), path, "append")
     table = spark.read.parquet(path).where("outcome = 'valid' and reason is not null")
     return table.select("partition", "offset", *PAYMENT_FIELDS)
 
