@@ -27,7 +27,7 @@ def snapshot_writer(
     """A ``foreachBatch`` function keeping each trigger's complete result as a snapshot under ``path``.
 
     With ``console_rows`` it also prints that many rows, untruncated, like the
-    console sink. The batch is persisted while it is used twice. Of the
+    console sink; only then is the batch persisted, as it is used twice. Of the
     snapshots this writer made in the current run, only the newest ``keep``
     are kept; older ones are removed once a newer one is complete.
     """
@@ -36,13 +36,15 @@ def snapshot_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{path}/{BATCH_PREFIX}{batch_id:012d}"
-        batch = batch.persist()
+        if console_rows:
+            batch = batch.persist()
         try:
             if console_rows:
                 batch.show(console_rows, truncate=False)
             batch.write.mode("overwrite").format(fmt).save(target)
         finally:
-            batch.unpersist()
+            if console_rows:
+                batch.unpersist()
         if target not in written:
             written.append(target)
         while len(written) > keep:
