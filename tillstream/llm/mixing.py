@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import Workspace
+from tillstream.llm.tables import Workspace, few_rows
 from tillstream.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -80,7 +80,7 @@ def _take(left: DataFrame, state: list[tuple], spark: SparkSession) -> dict[int,
 
     ``state`` has (source number, budget, most words of a document, step, rank) with the place reached so far.
     """
-    now = spark.createDataFrame(state, "number int, budget double, most double, at_step long, at_rank double")
+    now = few_rows(spark, state, "number int, budget double, most double, at_step long, at_rank double")
     open_ = left.join(F.broadcast(now), "number").where(
         "size > 0 and size <= least(budget, most) and struct(step, rank) > struct(at_step, at_rank)"
     )
@@ -101,10 +101,10 @@ def _take(left: DataFrame, state: list[tuple], spark: SparkSession) -> dict[int,
     }
 
 
-def _draw(docs: DataFrame, budget: dict[int, float], most: dict[int, float]) -> tuple[dict[int, list[tuple]], dict[int, float]]:
+def _draw(docs: DataFrame, budget: dict[int, float], most: dict[int, float]) -> tuple[dict[int, list[dict]], dict[int, float]]:
     """Take documents of up to ``most`` words in the order of keys: the cuts of each source, and the words it still lacks."""
     at = dict.fromkeys(budget, (-1, -1.0))
-    cuts: dict[int, list[tuple]] = {i: [] for i in budget}
+    cuts: dict[int, list[dict]] = {i: [] for i in budget}
     lacks = dict(budget)
     for _ in range(FILLS):
         state = [(i, lacks[i], most[i], *place) for i, place in at.items() if lacks[i] >= 1]
@@ -116,7 +116,7 @@ def _draw(docs: DataFrame, budget: dict[int, float], most: dict[int, float]) ->
                 del at[i]
                 continue
             to_step, to_rank, found = taken[i]
-            cuts[i].append((int(min(words, longest)), step, rank, to_step, to_rank))
+            cuts[i].append({"size": int(min(words, longest)), "step": step, "rank": rank, "to_step": to_step, "to_rank": to_rank})
             lacks[i], at[i] = words - found, (to_step, to_rank)
     return cuts, lacks
 
@@ -150,7 +150,7 @@ def _choose_large(docs: DataFrame, budget: dict[int, float]) -> dict[int, list[t
 
     They get their share of the source's words, or what the short documents cannot fill if that is more.
     """
-    limits = docs.sparkSession.createDataFrame([(i, b, LARGE * b) for i, b in budget.items()], "number int, budget double, short double")
+    limits = few_rows(docs.sparkSession, [(i, b, LARGE * b) for i, b in budget.items()], "number int, budget double, short double")
     fits = docs.join(F.broadcast(limits), "number").where("size > 0 and size <= budget")
     sums = fits.groupBy("number").agg(F.sum("size").alias("all"), F.expr("coalesce(sum(size) filter (where size <= short), 0)").alias("short"))
     large = fits.where("size > short").groupBy("number", "rank", "size").agg(F.sum("size").alias("words"))
@@ -183,11 +183,11 @@ def plan_mix(
     sizes = [r["words"] for r in sums]
     target = budgets(sizes, [weights[i % len(weights)] for i in range(len(sums))], share, most)
     passes = [int(t // s) if s else 0 for t, s in zip(target, sizes, strict=True)]
-    names = spark.createDataFrame([(r["source"], i) for i, r in enumerate(sums)], "source string, number int")
+    names = few_rows(spark, [(r["source"], i) for i, r in enumerate(sums)], "source string, number int")
     numbered = slim.join(F.broadcast(names), slim["source"].eqNullSafe(names["source"])).drop("source")
     budget = {i: float(t - p * s) for i, (t, p, s) in enumerate(zip(target, passes, sizes, strict=True)) if s}
     cuts, lacks = _draw(numbered, budget, budget)
-    single: dict[int, list[tuple]] = {}
+    single: dict[int, list[dict]] = {}
     short = {i: budget[i] for i, words in lacks.items() if words >= max(1, TOLERANCE * target[i])}
     if short:
         large = _choose_large(numbered, short)
@@ -195,14 +195,14 @@ def plan_mix(
         again, still = _draw(numbered, rest, {i: LARGE * b for i, b in short.items()})
         for i in short:
             if still[i] < lacks[i]:
-                cuts[i], single[i] = again[i], [(rank, size) for rank, size, _ in large[i]]
+                cuts[i], single[i] = again[i], [{"rank": rank, "size": size} for rank, size, _ in large[i]]
     cut = "size: bigint, step: bigint, rank: double, to_step: bigint, to_rank: double"
     rows = [
         (r["source"], s, float(t), p, single.get(i, []), cuts.get(i, []))
         for i, (r, s, t, p) in enumerate(zip(sums, sizes, target, passes, strict=True))
     ]
     kind = f"source_name string, source_size long, target double, passes int, single array<struct<rank: double, size: bigint>>, cuts array<struct<{cut}>>"
-    return slim, spark.createDataFrame(rows, kind)
+    return slim, few_rows(spark, rows, kind)
 
 
 # How often the mix takes a document: the whole passes, and once more if it is in the sample.

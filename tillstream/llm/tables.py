@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.session import run_folder
@@ -135,6 +136,16 @@ class Workspace:
         return df.join(bits, hit, "left_anti").union(exact(df.join(bits, hit, "left_semi")))
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of some rows of the driver; a struct within a row is a dict.
+
+    It goes to the JVM as Arrow. Plain Python rows would start Python workers of their own on every executor.
+    """
+    kind = StructType.fromDDL(schema)
+    columns = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(to_arrow_schema(kind))]
+    return spark.createDataFrame(pa.table(columns, names=kind.names), kind)
+
+
 def map_arrow(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import os
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -81,6 +82,17 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str, changed: int):
+    """The tokenizer of a file that was last changed at ``changed``, loaded once per process.
+
+    A tokenizer remembers words in memory that the process never gets back, so a new one for each task would add up.
+    """
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder(dict):
     """Encodes texts word by word, and each distinct word once: maps words to their ids as bytes.
 
@@ -92,9 +104,7 @@ class WordEncoder(dict):
     PROBE = "An Example, with\nSeveral (odd) words: caf\u00c9.. it's 42%!"
 
     def __init__(self, path: str, kind: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.kind, self.stems = Tokenizer.from_file(path), kind, {}
+        self.tokenizer, self.kind, self.stems = _tokenizer(path, os.stat(path).st_mtime_ns), kind, {}
         if self.encode(self.PROBE) != self._whole(self.PROBE):
             raise ValueError(f"{path} joins words or keeps case; its texts cannot be encoded word by word")
 
