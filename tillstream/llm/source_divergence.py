@@ -34,7 +34,7 @@ ANY_SIZE = 2**31 - 1
 VECTORIZER_TERMS = 3_000_000
 
 # Entries that a task gathers at least before it sums equal ones, and summed ones after which it starts anew.
-GATHERED, HELD = 1 << 17, 1 << 21
+GATHERED, HELD = 1 << 14, 1 << 21
 
 # Stands between language and term; no term contains it.
 MARK = "\x01"
@@ -101,8 +101,8 @@ def _enough_terms(docs: DataFrame, min_docs: int) -> DataFrame:
                         met = [(met[0][0][:0], met[0][1][:0])]
                 starts, ends = words.starts[chosen], words.ends[chosen]
                 steps = np.zeros(len(part.data) + 1, np.int8)
-                np.add.at(steps, starts, 1)
-                np.add.at(steps, ends, -1)
+                steps[starts] += 1
+                steps[ends] -= 1
                 letters = part.data[np.cumsum(steps[:-1], dtype=np.int8) > 0]
                 letters[(letters >= 65) & (letters <= 90)] += 32
                 spans = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
@@ -150,8 +150,10 @@ def _group_sums(docs: DataFrame, vocabulary: pa.Table) -> DataFrame:
             names = list(zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True))
             group = np.array([groups.setdefault(name, len(groups)) for name in names], np.int64)
             for part, words, hashes in _terms(batch["text"], batch["lang"]):
-                at, there = _within(hashes, known)
-                keys = (group[part.first : part.first + part.rows][words.rows[there]] << 32) | places[at[there]]
+                # A large table is searched several times faster in ascending order.
+                order = np.argsort(hashes)
+                at, there = _within(hashes[order], known)
+                keys = (group[part.first : part.first + part.rows][words.rows[order[there]]] << 32) | places[at[there]]
                 sums.append((keys, np.ones(len(keys), np.int64)))
             if _due(sums):
                 sums = [_summed(sums)]
@@ -169,7 +171,7 @@ def _group_sums(docs: DataFrame, vocabulary: pa.Table) -> DataFrame:
 def term_counts(docs: DataFrame, min_docs: int, space: Workspace, most_terms: int = VECTORIZER_TERMS) -> tuple[DataFrame, DataFrame]:
     """How often each source uses each term that ``min_docs`` documents of its language hold.
 
-    Returns (lang, source, at, n) and (at, term). Reads lang, source and text, which hold no nulls.
+    Returns (lang, source, at, n) and (at, lang, term). Reads lang, source and text, which hold no nulls.
     """
     terms = space.save(_enough_terms(docs, min_docs), "terms")
     seen = terms.select("lang", F.explode("terms").alias("term")).agg(F.approx_count_distinct(F.xxhash64("lang", "term"))).first()[0]
@@ -181,12 +183,12 @@ def term_counts(docs: DataFrame, min_docs: int, space: Workspace, most_terms: in
         number = (F.col("at") + F.lit(share << 32)).alias("at")
         counts.append(space.save(_group_sums(docs, vocabulary).select("lang", "source", number, "n"), f"counts-{share}"))
         places = pa.array(range(len(vocabulary)), pa.int32())
-        named = docs.sparkSession.createDataFrame(pa.table({"at": places, "term": vocabulary["term"]}))
-        names.append(space.save(named.select(number, "term"), f"vocabulary-{share}"))
+        named = docs.sparkSession.createDataFrame(vocabulary.append_column("at", places))
+        names.append(space.save(named.select(number, "lang", "term"), f"vocabulary-{share}"))
     return reduce(DataFrame.union, counts), reduce(DataFrame.union, names)
 
 
-def _common(shares: DataFrame) -> DataFrame:
+def _common(by_term: DataFrame) -> DataFrame:
     """(lang, source_a, source_b, common): over the terms that both sources hold, how far their true gap is from what
     one gets by taking the term from one source at a time; ``source_a`` is the smaller name.
     """
@@ -222,14 +224,11 @@ def _common(shares: DataFrame) -> DataFrame:
                 "common": values[at : at + 10_000],
             })
 
-    terms = shares.groupBy("lang", "at").agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("held"))
-    compared = map_arrow(
-        terms.select("lang", "held"), compare, "lang string, source_a string, source_b string, common long"
-    )
+    compared = map_arrow(by_term.select("lang", "held"), compare, "lang string, source_a string, source_b string, common long")
     return compared.groupBy("lang", "source_a", "source_b").agg(F.sum("common").alias("common"))
 
 
-def _pairs(groups: DataFrame, shares: DataFrame, space: Workspace) -> DataFrame:
+def _pairs(groups: DataFrame, shares: DataFrame, by_term: DataFrame, space: Workspace) -> DataFrame:
     """(lang, source, item, value): the gap between every two sources of a language, summed over all kept terms."""
     zero = groups.select("lang", "source", "zero", "kept", "held")
     left, right = (zero.select("lang", *[F.col(c).alias(f"{c}_{side}") for c in ("source", "zero", "held")], *extra)
@@ -248,7 +247,7 @@ def _pairs(groups: DataFrame, shares: DataFrame, space: Workspace) -> DataFrame:
     )
     half = (
         both.where("source_a < source_b")
-        .join(_common(shares), ["lang", "source_a", "source_b"], "left")
+        .join(_common(by_term), ["lang", "source_a", "source_b"], "left")
         .join(alone.toDF("lang", "source_a", "source_b", "alone_a"), ["lang", "source_a", "source_b"], "left")
         .join(alone.toDF("lang", "source_b", "source_a", "alone_b"), ["lang", "source_a", "source_b"], "left")
         .select("lang", "source_a", "source_b", F.expr(value).cast("long").alias("value"))
@@ -279,9 +278,9 @@ def source_divergence(
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for name, c in names.items()])
     counts, terms = term_counts(docs, min_docs, space, most_terms)
 
-    whole = space.save(counts.groupBy("lang", "at").agg(F.sum("n").alias("n")), "whole")
-    langs = whole.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kept"))
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
+    sizes = space.save(counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held")), "sizes")
+    kept = terms.groupBy("lang").agg(F.count("*").alias("kept"))
+    langs = space.save(sizes.groupBy("lang").agg(F.sum("total").alias("total")).join(kept, "lang"), "langs")
     groups = (
         docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs.select("lang", "kept"), "lang", "left")
         .fillna(0, ["total", "held", "kept"])
@@ -289,16 +288,18 @@ def source_divergence(
     )
     groups = space.save(groups, "groups")
     shares = counts.join(space.hint(groups, "groups"), ["lang", "source"]).select(
-        "lang", "source", "at", "zero", F.expr(SHARE.format(n="n")).alias("p")
+        "lang", "source", "at", "n", "zero", F.expr(SHARE.format(n="n")).alias("p")
     )
     shares = space.save(shares, "shares")
-    langs = space.save(langs, "langs")
-    usual = whole.join(space.hint(langs, "langs"), "lang").select("lang", "at", F.expr(SHARE.format(n="n")).alias("q"))
-    own = shares.join(usual, ["lang", "at"]).where("p > q").join(terms, "at").select(
+    # Each term with the sources that hold it: for the pairs of sources, and for the term's share in the whole language.
+    held = F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("held")
+    by_term = space.save(shares.groupBy("lang", "at").agg(held, F.sum("n").alias("n")), "by-term")
+    usual = by_term.join(space.hint(langs, "langs"), "lang").select("lang", "at", F.expr(SHARE.format(n="n")).alias("q"), F.inline("held"))
+    own = usual.where("p > q").join(terms.select("at", "term"), "at").select(
         "lang", "source", F.col("term").alias("item"), F.expr(GAP.format(p="p", q="q")).alias("value")
     )
     order = "int(row_number() over (partition by lang, source order by value desc, item))"
-    pairs = _pairs(groups, shares, space).withColumn("rank", F.expr(order))
+    pairs = _pairs(groups, shares, by_term, space).withColumn("rank", F.expr(order))
     tops = own.withColumn("rank", F.expr(order)).where(F.col("rank") <= top)
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return pairs.withColumn("part", F.lit("pair")).select(columns).union(tops.withColumn("part", F.lit("term")).select(columns))
