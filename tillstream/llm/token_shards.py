@@ -16,10 +16,13 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import ascii_letters
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ from tillstream.sources.tables import read_table
 NO_KEY = -(1 << 63)
 # Encoded words that a task remembers.
 REMEMBERED = 600_000
+# Marks that a word may end in, each encoded apart from the letters before it.
+ENDINGS = ".,;:!?*#$%&"
 _ONE, _SIX, _LOW = np.uint64(1), np.uint64(6), np.uint64(63)
 
 
@@ -93,54 +98,86 @@ def _tokenizer(path: str, changed: int):
     return Tokenizer.from_file(path)
 
 
-class WordEncoder(dict):
-    """Encodes texts word by word, and each distinct word once: maps words to their ids as bytes.
+class WordEncoder:
+    """Encodes texts word by word, and each distinct word once.
 
     This needs a tokenizer that folds case, drops white space and never joins
     letters with punctuation, so the ids of a text are those of its parts. A
     tokenizer that gives other ids for a probe text is refused.
+
+    Known words and their ids are Arrow arrays, which take a fraction of the memory of Python strings.
     """
 
-    PROBE = "An Example, with\nSeveral (odd) words: caf\u00c9.. it's 42%!"
+    PROBE = "An Example, with\nSeveral (odd) words: caf\u00C9.. it's 42%!"
 
     def __init__(self, path: str, kind: str):
-        self.tokenizer, self.kind, self.stems = _tokenizer(path, os.stat(path).st_mtime_ns), kind, {}
+        self.tokenizer, self.kind = _tokenizer(path, os.stat(path).st_mtime_ns), kind
+        self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self._forget()
         if self.encode(self.PROBE) != self._whole(self.PROBE):
             raise ValueError(f"{path} joins words or keeps case; its texts cannot be encoded word by word")
 
+    def _forget(self) -> None:
+        self.words, self.ids, self.stems = pa.array([], pa.large_string()), pa.array([], pa.large_binary()), {}
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def _letters(self, stem: str) -> bytes:
         """Ids of lower-case letters, straight from the model: there is nothing to normalise or to split."""
-        found = self.stems.get(stem)
-        if found is None:
-            if len(self.stems) >= REMEMBERED:
-                self.stems.clear()
-            parts = [stem] if stem.isascii() else [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(stem)]
-            ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
-            self.stems[stem] = found = np.array(ids, self.kind).tobytes()
-        return found
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        stem = word.rstrip(".,;:!?*#$%&")
+        parts = [stem] if stem.isascii() else [x for x, _ in self.splitter.pre_tokenize_str(stem)]
+        return np.array([token.id for part in parts for token in self.model.tokenize(part)], self.kind).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with other characters than ASCII letters."""
+        stem = word.rstrip(ENDINGS)
         # Letters are folded one by one, without regard to their neighbours. Some leave a mark that joins what follows.
-        lower = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
-        if stem.isalpha() and lower.isalpha() and is_normalized("NFC", stem):
-            found = self._letters(lower)
-            if len(stem) < len(word):
-                found += self[word[len(stem) :]]
-        else:
-            found = self._whole(word)
-        self[word] = found
-        return found
+        lower = "".join(map(str.lower, stem))
+        letters = stem.isalpha() and lower.isalpha() and is_normalized("NFC", stem)
+        part = lower if letters else word
+        found = self.stems.get(part)
+        if found is None:
+            self.stems[part] = found = self._letters(part) if letters else self._whole(part)
+        return found + self._word(word[len(stem) :]) if letters and len(stem) < len(word) else found
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode words that are new, and remember them."""
+        ids, ends = bytearray(), [0]
+        for word in words.to_numpy(zero_copy_only=False).tolist():
+            ids += self._letters(word) if word.isascii() and word.isalpha() else self._word(word)
+            ends.append(len(ids))
+        new = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.array(ends)), pa.py_buffer(ids)])
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, new])
+
+    def _find(self, words: pa.Array) -> pa.Array:
+        """Ids of each word as bytes."""
+        if len(self.words) + len(self.stems) > REMEMBERED:
+            self._forget()
+        distinct = words.dictionary_encode()
+        known = pc.index_in(distinct.dictionary, value_set=self.words)
+        if known.null_count:
+            self._learn(distinct.dictionary.filter(known.is_null()))
+            known = pc.index_in(distinct.dictionary, value_set=self.words)
+        return self.ids.take(known.take(distinct.indices))
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text. Arrow finds the distinct words, so Python handles a new word once, not at each place."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary
+        stems = pc.utf8_rtrim(words, characters=ENDINGS)
+        # Most words are ASCII letters with or without an ending. Their case and ending are taken off here.
+        plain = pc.ascii_is_alpha(stems)
+        heads = pc.if_else(plain, pc.ascii_lower(stems), words)
+        tails = pc.if_else(plain, pc.ascii_ltrim(words, characters=ascii_letters), "")
+        ids = self._find(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary()))
+        _, ends, data = ids.take(places.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()]
+        return [data[a:b].to_pybytes() for a, b in pairwise(ends.tolist())]
 
     def encode(self, text: str) -> bytes:
-        for space in "\t\n\v\f\r":
-            text = text.replace(space, " ")
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return self.encode_all(pa.array([text]))[0]
 
 
 def _folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -170,10 +207,9 @@ def write_shards(
         with system.open_output_stream(f"{path}.ids") as out:
             for batch in batches:
                 keys.append(batch["key"].to_numpy())
-                for value in batch["text"]:
-                    ids = encoder.encode(value.as_py() or "") + end
-                    lengths.append(len(ids) // len(end))
-                    out.write(ids)
+                for ids in encoder.encode_all(batch["text"]):
+                    lengths.append(len(ids) // len(end) + 1)
+                    out.write(ids + end)
         keys = np.concatenate([np.zeros(0, np.int64), *keys])
         if not len(keys):
             system.delete_file(f"{path}.ids")
